@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows; beyond it
+# the join falls back to a shuffle join (which AQE may still convert at run time).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven to be at most ``max_rows``, else ``df``.
+
+    The count is an eager check; on a Parquet dimension it reads only row-group
+    metadata and costs a small job.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
