@@ -17,9 +17,12 @@ from .functions import text
 from .functions.jsontext import array_json
 from .functions.jsontext import nested_to_json as serialise_nested
 from .functions.timeparse import date_key as date_key_of
-from .operators import analytics, conform, enrich, ingest, trends, warehouse
-from .sources import feed
-from .sources.tables import read_table
+from .operators import analytics, conform, enrich, ingest, stability, trends, warehouse
+from .plans import end_to_end, extract, load, refresh, replay
+from .session import new_run_dir
+from .sources import feed, info, layers
+from .sources.tables import CONTENT_COLUMNS as LANDED_COLUMNS
+from .sources.tables import ENDPOINTS, read_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -366,3 +369,130 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.warehouse_reconcile(
         topic_trends_by_month(spark, data_dir), active_sources_by_month(spark, data_dir)
     )
+
+
+# ---------------------------------------------------------------- layers and runs
+#
+# Jobs below write below the session's checkpoint folder, in a new folder per
+# run, and return what they wrote as read back.
+
+CHECK_RUN_DATE = "2026-01-15"
+
+
+def info_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "info_snapshot")
+    info.info_write(read_table(spark, data_dir, "info_snapshots"), root)
+    return info.info_read(spark, root)
+
+
+def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "bronze_write")
+    changed = ingest.changed_rows(_classified(spark, data_dir))
+    layers.bronze_write(changed.select("endpoint", F.col("run_date").alias("ingestion_date"), "item"), root)
+    return layers.bronze_read_items(spark, root)
+
+
+def bronze_scan(spark: SparkSession, data_dir: str, run_date: str = CHECK_RUN_DATE) -> DataFrame:
+    return layers.day_of(_content(spark, data_dir), run_date).select(*LANDED_COLUMNS)
+
+
+def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "silver_write")
+    layers.silver_write(_content(spark, data_dir), root)
+    return layers.silver_read(spark, root).select(*LANDED_COLUMNS)
+
+
+def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    content = _content(spark, data_dir)
+    parts = [content.where(F.col("endpoint") == e) for e in ENDPOINTS]
+    return layers.union_landed(parts).select(*LANDED_COLUMNS)
+
+
+def silver_refresh(spark: SparkSession, data_dir: str, run_date: str = CHECK_RUN_DATE) -> DataFrame:
+    root = new_run_dir(spark, "silver_refresh")
+    day = _content(spark, data_dir).where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
+    return refresh.refresh_silver(spark, day, root, run_date).select(*LANDED_COLUMNS)
+
+
+def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    content = _content(spark, data_dir)
+    root = new_run_dir(spark, "bronze_silver_reconcile")
+    layers.silver_write(content, root)
+    silver = layers.silver_read(spark, root)
+    b = content.groupBy("endpoint", "ingestion_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
+    s = silver.groupBy("endpoint", "ingestion_date").agg(F.count(F.lit(1)).alias("silver_rows"))
+    return b.join(s, ["endpoint", "ingestion_date"], "left").fillna(0, subset=["silver_rows"])
+
+
+def _gold_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    root = new_run_dir(spark, job)
+    refresh.refresh_gold(spark, _content(spark, data_dir), root)
+    return root
+
+
+def gold_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "gold_write")
+    counts = refresh.refresh_gold(spark, _content(spark, data_dir), root)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layers.gold_read(spark, _gold_root(spark, data_dir, "gold_refresh"))
+
+
+def gold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layers.gold_scan(spark, _gold_root(spark, data_dir, "gold_scan"))
+
+
+def _load(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
+    gold_root = _gold_root(spark, data_dir, job)
+    gold = layers.gold_read(spark, gold_root)
+    daily = layers.gold_read(spark, gold_root, "trends_daily")
+    wh_root = f"{gold_root}/warehouse"
+    return load.load_warehouse(spark, gold, daily, _warehouse(spark, data_dir), wh_root)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "warehouse_load")["fact_content"]
+
+
+def warehouse_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.row_counts(spark, _load(spark, data_dir, "warehouse_write"))
+
+
+def reload_key_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold_root = _gold_root(spark, data_dir, "reload_key_stability")
+    gold = layers.gold_read(spark, gold_root)
+    daily = layers.gold_read(spark, gold_root, "trends_daily")
+    first = load.load_warehouse(spark, gold, daily, _warehouse(spark, data_dir), f"{gold_root}/wh_first")
+    second = load.load_warehouse(spark, gold, daily, first, f"{gold_root}/wh_second")
+    return stability.compare_fact_loads(first["fact_content"], second["fact_content"])
+
+
+def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "extract_incremental")
+    return extract.run_extraction(
+        spark, _pages(spark, data_dir), _state(spark, data_dir), f"{root}/bronze", f"{root}/state"
+    )
+
+
+def extract_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "extract_restart_after_stop")
+    pages = _pages(spark, data_dir)
+    half = max(1, pages.count() // 2)
+    return extract.run_with_restart(
+        spark, pages, _state(spark, data_dir), f"{root}/bronze", f"{root}/state", stop_after_pages=half
+    )
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "end_to_end_run")
+    return end_to_end.run(
+        spark, _pages(spark, data_dir), _state(spark, data_dir), _warehouse(spark, data_dir), root
+    )
+
+
+def daily_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay.replay_trend_facts(
+        _content(spark, data_dir), _wh(spark, data_dir, "fact_trends_daily"), _wh(spark, data_dir, "dim_topic")
+    )
