@@ -22,7 +22,8 @@ from .plans import end_to_end, extract, load, refresh, replay
 from .session import new_run_dir
 from .sources import feed, info, layers
 from .sources.tables import CONTENT_COLUMNS as LANDED_COLUMNS
-from .sources.tables import ENDPOINTS, read_table
+from .sources.tables import ENDPOINTS, read_table, table_path
+from .streaming import feed_changes, silver_append, topic_trends
 
 
 # ---------------------------------------------------------------- inputs
@@ -496,3 +497,39 @@ def daily_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.replay_trend_facts(
         _content(spark, data_dir), _wh(spark, data_dir, "fact_trends_daily"), _wh(spark, data_dir, "dim_topic")
     )
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    # a glob matches the table whether it is stored as one file or as a folder of files
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path + "*")
+
+
+def feed_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "feed_change_stream")
+    q = feed_changes.start_feed_changes(
+        _stream_of(spark, data_dir, "feed_pages"), _state(spark, data_dir), f"{root}/out", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return feed_changes.all_decisions(spark, f"{root}/out")
+
+
+def silver_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "silver_append_stream")
+    q = silver_append.start_silver_append(
+        _stream_of(spark, data_dir, "content_items"), f"{root}/silver", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return silver_append.silver_row_counts(spark, f"{root}/silver")
+
+
+def topic_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "topic_trends_stream")
+    q = topic_trends.start_topic_trends(
+        _stream_of(spark, data_dir, "content_items"), f"{root}/counts", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return topic_trends.current_counts(spark, f"{root}/counts")
