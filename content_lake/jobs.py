@@ -17,7 +17,7 @@ from .functions import text
 from .functions.jsontext import array_json
 from .functions.jsontext import nested_to_json as serialise_nested
 from .functions.timeparse import date_key as date_key_of
-from .operators import analytics, conform, enrich, ingest, stability, trends, warehouse
+from .operators import analytics, classifier, conform, enrich, ingest, sketches, stability, trends, warehouse
 from .plans import end_to_end, extract, load, refresh, replay
 from .session import new_run_dir
 from .sources import feed, info, layers
@@ -533,3 +533,17 @@ def topic_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return topic_trends.current_counts(spark, f"{root}/counts")
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+def approx_distinct_items_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_items_monthly(_content(spark, data_dir))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_keywords(_current(spark, data_dir))
+
+
+def learned_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.train_and_predict(_gold(spark, data_dir))
