@@ -268,8 +268,13 @@ def union_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 
+def _stored_gold(spark: SparkSession, d: str) -> DataFrame:
+    """Gold computed once for a job that reads it several times (lineage cut by a checkpoint)."""
+    return _gold(spark, d).checkpoint(eager=True)
+
+
 def _load_inputs(spark: SparkSession, d: str):
-    gold = _gold(spark, d)
+    gold = _stored_gold(spark, d)
     daily = trends.trends_daily(gold)
     return gold, daily
 
@@ -303,7 +308,7 @@ def dim_topic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_source_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_source_upsert(_wh(spark, data_dir, "dim_source"), _gold(spark, data_dir))
+    return warehouse.dim_source_upsert(_wh(spark, data_dir, "dim_source"), _stored_gold(spark, data_dir))
 
 
 def dim_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def entity_trends_monthly(gold: DataFrame) -> DataFrame:
 
 def top_keywords_by_topic_month(gold: DataFrame, k: int = 10) -> DataFrame:
     """The k tokens in most items per (month, topic), ties by token, with 1-based rank."""
-    g = gold.where(F.col("published_month_str").isNotNull() & F.col("keyword_list").isNotNull())
+    # a NULL keyword_list explodes to no rows, so it needs no filter of its own
+    g = gold.where(F.col("published_month_str").isNotNull())
     counts = (
         g.select("published_month_str", "topic", F.explode(F.array_distinct("keyword_list")).alias("token"))
         .groupBy("published_month_str", "topic", "token")
