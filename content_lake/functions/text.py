@@ -36,6 +36,11 @@ _WS = r"\t\n\x0B\f\r "
 # A whole word (maximal run of Unicode letters, digits and underscore) that is
 # an ASCII capital followed by two or more ASCII letters, or two ASCII capitals.
 ENTITY_PATTERN = r"(?<![\p{L}\p{N}_])(?:[A-Z][A-Za-z]{2,}|[A-Z]{2})(?![\p{L}\p{N}_])"
+_STOP_ALTERNATION = "|".join(w for w in STOPWORDS if len(w) >= MIN_TOKEN_LENGTH)
+# a maximal run of a-z0-9, at least three long, that is not exactly a stopword
+_CANDIDATE_PATTERN = (
+    rf"(?<![a-z0-9])(?!(?:{_STOP_ALTERNATION})(?![a-z0-9]))[a-z0-9]{{{MIN_TOKEN_LENGTH},}}"
+)
 
 
 def normalize_text(col: Column) -> Column:
@@ -62,47 +67,42 @@ def keyword_candidates(title: Column, summary: Column) -> Column:
 
     Equal to cleaning, joining, splitting and dropping tokens shorter than three
     characters and stopwords: the maximal runs of a-z and 0-9 of length three or
-    more in the lower-cased title and summary, minus stopwords.
+    more in the lower-cased title and summary, minus stopwords. One regular
+    expression does it all: a match starts only where a run starts, and a
+    lookahead rejects a run that is exactly a stopword.
     """
     text = F.concat_ws(" ", F.lower(title), F.lower(summary))
-    tokens = F.regexp_extract_all(text, F.lit(f"[a-z0-9]{{{MIN_TOKEN_LENGTH},}}"), 0)
-    stop = F.array(*[F.lit(w) for w in STOPWORDS if len(w) >= MIN_TOKEN_LENGTH])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.regexp_extract_all(text, F.lit(_CANDIDATE_PATTERN), 0)
 
 
-def token_counts(tokens: Column) -> Column:
-    """Distinct tokens with their occurrence counts, as array<struct<token, cnt>> in token order.
+def with_token_counts(df: DataFrame, title: str = "title", summary: str = "summary",
+                      out: str = "_token_counts") -> DataFrame:
+    """Add ``out``: the token counts of the keyword candidates of title and summary.
 
-    The tokens are sorted once and each run of equal tokens is measured, so the
-    cost is O(n log n) per item even for very long texts. Every lambda touches
-    only its own element: the sorted array is zipped with its predecessors and
-    positions first, so nothing is recomputed per element even when the
-    optimizer inlines the expression into a pushed-down filter.
+    Same result as ``token_counts``, with each intermediate array in its own
+    projected column. Every stage reads the previous one several times, so the
+    optimizer keeps the stages apart and each array is computed once per row
+    (array lambdas get no common-subexpression reuse).
     """
-    s = F.sort_array(tokens)
-    n = F.size(s)
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    s, z, st = f"{out}_s", f"{out}_z", f"{out}_st"
+    df = df.withColumn(s, F.sort_array(keyword_candidates(F.col(title), F.col(summary))))
+    sc = F.col(s)
+    n = F.size(sc)
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(sc, 1, F.greatest(n - 1, F.lit(0))))
     idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    zipped = F.arrays_zip(s.alias("tok"), prev.alias("prev"), idx.alias("idx"))
-    starts = F.filter(zipped, lambda e: e["prev"].isNull() | (e["tok"] != e["prev"]))
-    m = F.size(starts)
-    nxt = F.concat(
-        F.slice(F.transform(starts, lambda e: e["idx"]), 2, F.greatest(m - 1, F.lit(0))),
-        F.array(n),
-    )
+    df = df.withColumn(z, F.when(n > 0, F.arrays_zip(sc.alias("tok"), prev.alias("prev"), idx.alias("idx"))))
+    df = df.withColumn(st, F.filter(F.col(z), lambda e: e["prev"].isNull() | (e["tok"] != e["prev"])))
+    stc = F.col(st)
+    m = F.size(stc)
+    nxt = F.concat(F.slice(F.transform(stc, lambda e: e["idx"]), 2, F.greatest(m - 1, F.lit(0))), F.array(n))
     counted = F.transform(
-        F.arrays_zip(starts.alias("start"), nxt.alias("next")),
+        F.arrays_zip(stc.alias("start"), nxt.alias("next")),
         lambda e: F.struct(
             e["start"]["tok"].alias("token"), (e["next"] - e["start"]["idx"]).cast("bigint").alias("cnt")
         ),
     )
-    return F.when(n > 0, counted).otherwise(F.array().cast("array<struct<token:string,cnt:bigint>>"))
-
-
-def with_token_counts(df: DataFrame, title: str = "title", summary: str = "summary",
-                      out: str = "_token_counts") -> DataFrame:
-    """Add ``out``: the token counts of the keyword candidates of title and summary."""
-    return df.withColumn(out, token_counts(keyword_candidates(F.col(title), F.col(summary))))
+    empty = F.array().cast("array<struct<token:string,cnt:bigint>>")
+    return df.withColumn(out, F.when(m > 0, counted).otherwise(empty)).drop(s, z, st)
 
 
 def ranked_tokens(counts: Column, k: int = KEYWORD_LIMIT) -> Column:

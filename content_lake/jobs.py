@@ -169,9 +169,9 @@ def keyword_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_list(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = _current(spark, data_dir).select("content_type", "id", "title", "summary")
-    return text.with_keyword_list(cur).where(F.col("keyword_list").isNotNull()).select(
-        "content_type", "id", "keyword_list"
-    )
+    # items without any candidate have no keyword list; the test is cheaper than the list itself
+    with_tokens = cur.where(F.size(text.keyword_candidates(F.col("title"), F.col("summary"))) > 0)
+    return text.with_keyword_list(with_tokens).select("content_type", "id", "keyword_list")
 
 
 def keyword_join(spark: SparkSession, data_dir: str) -> DataFrame:
