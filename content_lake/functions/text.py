@@ -143,7 +143,7 @@ def entities(title: Column, limit: int = ENTITY_LIMIT) -> Column:
     return F.slice(F.array_distinct(found), 1, limit)
 
 
-# Reference SQL (DuckDB) for the rule-based topic of every landed row.
+# DuckDB SQL stating the rule-based topic of every landed row.
 TOPIC_CLASSIFY_SQL = """
 SELECT id, endpoint, ingestion_date, title,
   CASE

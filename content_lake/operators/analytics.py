@@ -72,7 +72,7 @@ def warehouse_reconcile(by_topic: DataFrame, by_source: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the questions above, over views named like the tables.
+# DuckDB SQL stating the questions above, over views named like the tables.
 STAR_JOIN_SQL = """
 SELECT f.content_key, d.year, d.month, d.day, s.news_site, s.content_type, t.topic_name
 FROM wh_fact_content f

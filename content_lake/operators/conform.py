@@ -60,7 +60,7 @@ def union_endpoints_from_pages(items: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the content type of each landed row is its endpoint.
+# DuckDB SQL stating the content type of each landed row is its endpoint.
 CONTENT_TYPE_TAG_SQL = """
 SELECT id, endpoint, ingestion_date, endpoint AS content_type FROM content_items
 """

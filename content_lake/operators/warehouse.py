@@ -272,7 +272,7 @@ def warehouse_constraints(dim_date: DataFrame, dim_source: DataFrame, dim_topic:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-# Reference SQL (DuckDB) for the constraint counts over the stored warehouse tables.
+# DuckDB SQL stating the constraint counts over the stored warehouse tables.
 WAREHOUSE_CONSTRAINTS_SQL = """
 SELECT 'pk_dim_date' AS rule, COUNT(*) - COUNT(DISTINCT date_key) AS violations FROM wh_dim_date
 UNION ALL SELECT 'pk_dim_source', COUNT(*) - COUNT(DISTINCT source_key) FROM wh_dim_source

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the same tables.
+"""DuckDB SQL stating what some jobs return, over the same tables.
 
 The statements live beside the code of their jobs; this module only gathers
 them by job name. The tests compare the Spark jobs with them.

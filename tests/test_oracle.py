@@ -1,4 +1,4 @@
-"""Jobs against the reference SQL that states their result, on DuckDB over the same tables."""
+"""Jobs against the SQL that states their result, on DuckDB over the same tables."""
 
 from __future__ import annotations
 
