@@ -58,7 +58,8 @@ def content_enriched(history: DataFrame) -> DataFrame:
 def token_counts(current: DataFrame, key=ITEM_KEY) -> DataFrame:
     """Per current item and distinct keyword candidate: occurrences ``cnt``."""
     counted = text.with_token_counts(current.select(*key, "title", "summary"), out="_counts")
-    return counted.select(*key, F.explode("_counts").alias("c")).select(
+    exploded = counted.select(*key, F.explode_outer("_counts").alias("c")).where(F.col("c").isNotNull())
+    return exploded.select(
         *key, F.col("c.token").alias("token"), F.col("c.cnt").alias("cnt")
     )
 
@@ -67,7 +68,8 @@ def keyword_top_k(current: DataFrame, k: int = text.KEYWORD_LIMIT, key=ITEM_KEY)
     """Per current item, its top-k tokens by cnt descending then token, with 1-based rank."""
     counted = text.with_token_counts(current.select(*key, "title", "summary"), out="_counts")
     top = text.ranked_tokens(F.col("_counts"), k)
-    return counted.select(*key, F.posexplode(top).alias("pos", "c")).select(
+    exploded = counted.select(*key, F.posexplode_outer(top).alias("pos", "c")).where(F.col("c").isNotNull())
+    return exploded.select(
         *key,
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("c.token").alias("token"),

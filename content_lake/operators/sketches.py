@@ -34,7 +34,10 @@ def approx_top_keywords(current: DataFrame, n: int = 100) -> DataFrame:
     """The n keyword tokens with the largest total counts over current items, with their counts."""
     counted = text.with_token_counts(current.select("title", "summary"), out="_c")
     totals = (
-        counted.select(F.explode("_c").alias("c"))
+        # explode_outer: a plain explode makes Spark infer a size filter and push it
+        # below the staged token arrays, recomputing them
+        counted.select(F.explode_outer("_c").alias("c"))
+        .where(F.col("c").isNotNull())
         .groupBy(F.col("c.token").alias("token"))
         .agg(F.sum("c.cnt").cast("double").alias("est_count"))
     )

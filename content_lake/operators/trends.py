@@ -99,7 +99,8 @@ def top_keywords_by_topic_month(gold: DataFrame, k: int = 10) -> DataFrame:
     # a NULL keyword_list explodes to no rows, so it needs no filter of its own
     g = gold.where(F.col("published_month_str").isNotNull())
     counts = (
-        g.select("published_month_str", "topic", F.explode(F.array_distinct("keyword_list")).alias("token"))
+        g.select("published_month_str", "topic", F.explode_outer(F.array_distinct("keyword_list")).alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("published_month_str", "topic", "token")
         .agg(F.count(F.lit(1)).alias("items"))
     )
