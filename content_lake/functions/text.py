@@ -125,16 +125,9 @@ def with_keyword_list(df: DataFrame, title: str = "title", summary: str = "summa
 
 
 def topic(title: Column) -> Column:
-    """First topic rule with a substring hit in the lower-cased title, else other."""
-    low = F.lower(title)
-    expr = None
-    for name, words in TOPIC_RULES:
-        hit = None
-        for w in words:
-            cond = F.instr(low, w) > 0
-            hit = cond if hit is None else (hit | cond)
-        expr = F.when(hit, F.lit(name)) if expr is None else expr.when(hit, F.lit(name))
-    return F.coalesce(expr.otherwise(F.lit(DEFAULT_TOPIC)), F.lit(DEFAULT_TOPIC))
+    """Topic of the first rule of which a word occurs anywhere in the title, whatever its case; else other."""
+    named = [F.when(F.lower(title).rlike("|".join(words)), name) for name, words in TOPIC_RULES]
+    return F.coalesce(*named, F.lit(DEFAULT_TOPIC))
 
 
 def entities(title: Column, limit: int = ENTITY_LIMIT) -> Column:

@@ -22,7 +22,7 @@ from .plans import end_to_end, extract, load, refresh, replay
 from .session import new_run_dir
 from .sources import feed, info, layers
 from .sources.tables import CONTENT_COLUMNS as LANDED_COLUMNS
-from .sources.tables import ENDPOINTS, read_table, table_path
+from .sources.tables import read_table, table_path
 from .streaming import feed_changes, silver_append, topic_trends
 
 
@@ -102,8 +102,10 @@ def sources_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trends_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = trends.trends_daily(_gold(spark, data_dir))
-    return trends.trends_reconcile(daily, trends.trends_monthly(daily))
+    gold = _gold(spark, data_dir)
+    # the monthly side is counted from the items themselves, so the two can disagree
+    monthly = gold.groupBy("published_month_str", "topic").agg(F.count(F.lit(1)).alias("items"))
+    return trends.trends_reconcile(trends.trends_daily(gold), monthly)
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +213,9 @@ def page_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.page_quarantine(_pages(spark, data_dir))
+    root = new_run_dir(spark, "page_quarantine")
+    feed.quarantine_write(feed.page_quarantine(_pages(spark, data_dir)), root)
+    return spark.read.parquet(root)
 
 
 def _items(spark: SparkSession, d: str) -> DataFrame:
@@ -274,7 +278,7 @@ def _stored_gold(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _load_inputs(spark: SparkSession, d: str):
-    gold = _stored_gold(spark, d)
+    gold = _gold(spark, d)  # lazy: each job computes only the columns it reads
     daily = trends.trends_daily(gold)
     return gold, daily
 
@@ -382,9 +386,6 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs below write below the session's checkpoint folder, in a new folder per
 # run, and return what they wrote as read back.
 
-CHECK_RUN_DATE = "2026-01-15"
-
-
 def info_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "info_snapshot")
     info.info_write(read_table(spark, data_dir, "info_snapshots"), root)
@@ -398,7 +399,7 @@ def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.bronze_read_items(spark, root)
 
 
-def bronze_scan(spark: SparkSession, data_dir: str, run_date: str = CHECK_RUN_DATE) -> DataFrame:
+def bronze_scan(spark: SparkSession, data_dir: str, run_date: str) -> DataFrame:
     return layers.day_of(_content(spark, data_dir), run_date).select(*LANDED_COLUMNS)
 
 
@@ -409,12 +410,10 @@ def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    content = _content(spark, data_dir)
-    parts = [content.where(F.col("endpoint") == e) for e in ENDPOINTS]
-    return layers.union_landed(parts).select(*LANDED_COLUMNS)
+    return layers.combined(_content(spark, data_dir)).select(*LANDED_COLUMNS)
 
 
-def silver_refresh(spark: SparkSession, data_dir: str, run_date: str = CHECK_RUN_DATE) -> DataFrame:
+def silver_refresh(spark: SparkSession, data_dir: str, run_date: str) -> DataFrame:
     root = new_run_dir(spark, "silver_refresh")
     day = _content(spark, data_dir).where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
     return refresh.refresh_silver(spark, day, root, run_date).select(*LANDED_COLUMNS)

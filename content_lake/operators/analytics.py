@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import small_side
 
 
 def star_join(fact: DataFrame, dim_date: DataFrame, dim_source: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Each content fact with its calendar day, source and topic; unmatched facts dropped."""
     return (
         fact.select("content_key", "date_key", "source_key", "topic_key")
-        .join(small_side(dim_date.select("date_key", "year", "month", "day")), "date_key")
-        .join(small_side(dim_source.select("source_key", "news_site", "content_type")), "source_key")
-        .join(small_side(dim_topic.select("topic_key", "topic_name")), "topic_key")
+        .join(dim_date.select("date_key", "year", "month", "day"), "date_key")
+        .join(dim_source.select("source_key", "news_site", "content_type"), "source_key")
+        .join(dim_topic.select("topic_key", "topic_name"), "topic_key")
         .select("content_key", "year", "month", "day", "news_site", "content_type", "topic_name")
     )
 
@@ -27,8 +26,8 @@ def star_join(fact: DataFrame, dim_date: DataFrame, dim_source: DataFrame, dim_t
 def topic_trends_by_month(trends: DataFrame, dim_date: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Total items per (year, month, topic) from the daily trend facts, busiest topic first."""
     return (
-        trends.join(small_side(dim_date.select("date_key", "year", "month")), "date_key")
-        .join(small_side(dim_topic.select("topic_key", "topic_name")), "topic_key")
+        trends.join(dim_date.select("date_key", "year", "month"), "date_key")
+        .join(dim_topic.select("topic_key", "topic_name"), "topic_key")
         .groupBy("year", "month", "topic_name")
         .agg(F.sum("items_count").cast("bigint").alias("total_items"))
         .orderBy("year", "month", F.desc("total_items"), "topic_name")
@@ -39,8 +38,8 @@ def active_sources_by_month(fact: DataFrame, dim_date: DataFrame, dim_source: Da
     """Content facts per (year, month, news_site, content_type), most active first."""
     return (
         fact.select("date_key", "source_key")
-        .join(small_side(dim_date.select("date_key", "year", "month")), "date_key")
-        .join(small_side(dim_source.select("source_key", "news_site", "content_type")), "source_key")
+        .join(dim_date.select("date_key", "year", "month"), "date_key")
+        .join(dim_source.select("source_key", "news_site", "content_type"), "source_key")
         .groupBy("year", "month", "news_site", "content_type")
         .agg(F.count(F.lit(1)).alias("total_items"))
         .orderBy("year", "month", F.desc("total_items"), "news_site", "content_type")
@@ -51,7 +50,7 @@ def top_sources(fact: DataFrame, dim_source: DataFrame, n: int = 10) -> DataFram
     """The n (news_site, content_type) pairs with most facts; ties by site, then type."""
     return (
         fact.select("source_key")
-        .join(small_side(dim_source.select("source_key", "news_site", "content_type")), "source_key")
+        .join(dim_source.select("source_key", "news_site", "content_type"), "source_key")
         .groupBy("news_site", "content_type")
         .agg(F.count(F.lit(1)).alias("total_items"))
         .orderBy(F.desc("total_items"), "news_site", "content_type")

@@ -1,7 +1,7 @@
 """Approximate answers: distinct items per site and month, most frequent keywords.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, whose per-partition
-sketches merge before the shuffle; a site holding a large share of rows costs
+Distinct counts use HyperLogLog sketches, which hold few items exactly and merge
+before the shuffle; a site holding a large share of rows costs
 one sketch, not a shuffle of its rows. Keyword totals are summed with partial
 aggregation and the top of the list is taken with a bounded top-k.
 """
@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import month_text, try_iso_instant, utc_date
 from ..functions import text
 
-# Relative standard deviation of the distinct-count sketch: 1%, so an error of
-# 5% is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Binary logarithm of a full sketch's registers: a standard error of about 0.7%.
+# A sketch of few items is a short list of their hashes, so small groups stay small.
+SKETCH_SIZE = 14
 
 
-def approx_distinct_items_monthly(content: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_items_monthly(content: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct items (endpoint, id) per (published month, news_site) over all landed rows."""
     month = month_text(utc_date(try_iso_instant(F.col("published_at"))))
     rows = content.select(month.alias("published_month_str"), "news_site", "endpoint", "id").where(
         F.col("news_site").isNotNull() & F.col("published_month_str").isNotNull()
     )
     return rows.groupBy("published_month_str", "news_site").agg(
-        F.approx_count_distinct(F.xxhash64("endpoint", "id"), rsd).cast("double").alias("distinct_items")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("endpoint", "id"), size)).cast("double").alias("distinct_items")
     )
 
 

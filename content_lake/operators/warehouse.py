@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.jsontext import array_json
 from ..functions.timeparse import date_key
-from .joins import small_side
 
 FACT_KEY = ("content_type", "id_content")
 FACT_VALUES = ("date_key", "source_key", "topic_key", "title", "summary", "keyword_list", "entities")
@@ -135,8 +134,8 @@ def dim_source_upsert(dim_source: DataFrame, gold: DataFrame) -> DataFrame:
 
 def dim_key_lookup(gold_facts: DataFrame, dim_topic: DataFrame, dim_source: DataFrame) -> DataFrame:
     """Replace topic and (site, type) with surrogate keys; rows without a match are dropped."""
-    topics = small_side(dim_topic.select(F.col("topic_name").alias("topic"), "topic_key"))
-    sources = small_side(dim_source.select("news_site", "content_type", "source_key"))
+    topics = dim_topic.select(F.col("topic_name").alias("topic"), "topic_key")
+    sources = dim_source.select("news_site", "content_type", "source_key")
     return (
         gold_facts.join(topics, "topic", "inner")
         .join(sources, ["news_site", "content_type"], "inner")
@@ -197,7 +196,7 @@ def fact_content_upsert(fact: DataFrame, values: DataFrame) -> DataFrame:
 
 def gold_trend_rows(daily: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Gold daily counts that can become trend facts, keyed by date_key and topic."""
-    topics = small_side(dim_topic.select(F.col("topic_name").alias("topic"), "topic_key"))
+    topics = dim_topic.select(F.col("topic_name").alias("topic"), "topic_key")
     return (
         daily.where(F.col("published_date").isNotNull() & F.col("items").isNotNull())
         .join(topics, "topic", "inner")
@@ -212,7 +211,7 @@ def gold_trend_rows(daily: DataFrame, dim_topic: DataFrame) -> DataFrame:
 
 def fact_trends_upsert(trends: DataFrame, old_dim_topic: DataFrame, gold_rows: DataFrame) -> DataFrame:
     """Trend facts by (date_key, topic_name): gold counts replace stored ones; nothing is deleted."""
-    names = small_side(old_dim_topic.select("topic_key", "topic_name"))
+    names = old_dim_topic.select("topic_key", "topic_name")
     stored = trends.join(names, "topic_key", "left").select("date_key", "topic_name", "topic_key", "items_count")
     kept = stored.join(gold_rows.select("date_key", "topic_name"), ["date_key", "topic_name"], "left_anti")
     return kept.unionByName(gold_rows.select(*kept.columns))
@@ -233,7 +232,7 @@ def warehouse_constraints(dim_date: DataFrame, dim_source: DataFrame, dim_topic:
 
     def dangling(name: str, df: DataFrame, col: str, dim: DataFrame, dim_col: str) -> DataFrame:
         keys = dim.select(F.col(dim_col).alias(col)).distinct()
-        missing = df.select(col).join(small_side(keys), col, "left_anti")
+        missing = df.select(col).join(keys, col, "left_anti")
         return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
             F.lit(name).alias("rule"), "violations"
         )

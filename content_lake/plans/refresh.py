@@ -29,6 +29,11 @@ def refresh_silver(spark: SparkSession, bronze_day: DataFrame, silver_root: str,
 
 
 def refresh_gold(spark: SparkSession, silver_history: DataFrame, gold_root: str) -> dict[str, int]:
-    """Rebuild the five gold tables from all silver history; returns their row counts."""
+    """Rebuild the five gold tables from all silver history; returns their row counts.
+
+    Without any silver it fails before a table is replaced, so earlier gold stays.
+    """
+    if silver_history.isEmpty():
+        raise FileNotFoundError("no silver history to build gold from")
     content = enrich.content_enriched(silver_history)
     return layers.gold_write(spark, content, gold_root, gold_tables)

@@ -18,7 +18,6 @@ from ..functions import text
 from ..functions.timeparse import date_key, try_iso_instant
 from ..operators.conform import ITEM_KEY, content_type_tag
 from ..operators.enrich import publish_time_columns
-from ..operators.joins import small_side
 
 
 def _rank(df: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def tenure_intervals(history: DataFrame) -> DataFrame:
     final_day = days.agg(F.max("ingestion_date")).first()[0]
     # one row per landing day: bounded by the calendar, so broadcasting it is safe
     cur = cur.join(
-        small_side(prev_of.select(F.col("ingestion_date").alias("_next_day"), "_prev")), "_next_day", "left"
+        prev_of.select(F.col("ingestion_date").alias("_next_day"), "_prev"), "_next_day", "left"
     )
     cur = cur.withColumn(
         "last_day", F.when(F.col("_next_day").isNull(), F.lit(final_day)).otherwise(F.col("_prev"))
@@ -86,7 +85,7 @@ def replay_trend_facts(history: DataFrame, trends: DataFrame, dim_topic: DataFra
         F.col("topic").alias("topic_name"),
         F.col("items").cast("bigint").alias("items_count"),
     )
-    names = small_side(dim_topic.select("topic_key", "topic_name"))
+    names = dim_topic.select("topic_key", "topic_name")
     stored = trends.join(names, "topic_key", "left").select("date_key", "topic_name", "items_count")
     kept = stored.join(gold.select("date_key", "topic_name"), ["date_key", "topic_name"], "left_anti")
     return kept.unionByName(gold)

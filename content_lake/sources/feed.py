@@ -35,6 +35,8 @@ ITEM_SCHEMA = T.StructType(
     ]
 )
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 PAGE_COLUMNS = ("page_id", "fetch_id", "endpoint", "run_date", "page")
 ARRIVAL_ORDER = ("run_date", "fetch_id", "page", "pos")
 
@@ -43,18 +45,13 @@ def _parsed(pages: DataFrame) -> DataFrame:
     env = F.from_json(
         "body", _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
     )
-    body = F.col("body")
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    is_object = (
-        body.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.col("_env._corrupt_record").isNull()
-    )
-    results_text = F.col("_env.results")
+    # as the only element of an array, a body with anything before or after its object doesn't parse
+    alone = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+    is_object = F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).startswith("{"), F.lit(False))
+    # read as text, an array and a string that holds one look the same; as a variant they don't
+    is_array = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>").isNotNull()
     results = F.when(
-        is_object & F.ltrim(results_text).startswith("["),
-        F.from_json(results_text, T.ArrayType(T.StringType())),
+        F.col("_is_object") & is_array, F.from_json(F.col("_env.results"), T.ArrayType(T.StringType()))
     )
     return (
         pages.withColumn("_env", env)
@@ -93,6 +90,11 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_write(quarantined: DataFrame, root: str) -> None:
+    """Store quarantined pages with their reason as the side table at ``root``."""
+    quarantined.write.mode("overwrite").parquet(root)
+
+
 def kept_pages(pages: DataFrame) -> DataFrame:
     """Pages that ingestion reads, with their parsed ``results`` array of item JSON texts."""
     return classify_pages(pages).where(F.col("reason").isNull()).drop("reason", "body")

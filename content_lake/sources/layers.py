@@ -8,14 +8,12 @@ writes. Gold holds five unpartitioned Parquet tables, each replaced wholly.
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jsontext import NESTED_COLUMNS, nested_to_json
-from .tables import ENDPOINTS
+from ..functions.jsontext import nested_to_json
 
 PARTITIONS = ("endpoint", "ingestion_date")
 # Each (endpoint, day) partition is spread over this many write tasks, so a day
@@ -65,8 +63,10 @@ def _spread(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def bronze_read_items(spark: SparkSession, root: str) -> DataFrame:
-    """Raw bronze lines: endpoint, ingestion_date and the item JSON text."""
+    """Raw bronze lines: endpoint, ingestion_date and the item JSON text; none if nothing has landed."""
     df = spark.read.text(root)
+    if "endpoint" not in df.columns:
+        return spark.createDataFrame([], "endpoint string, ingestion_date date, item string")
     return df.select(
         F.col("endpoint").cast("string"), F.col("ingestion_date").cast("date"), F.col("value").alias("item")
     )
@@ -125,34 +125,25 @@ def silver_read(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).withColumn("ingestion_date", F.col("ingestion_date").cast("date"))
 
 
-def silver_scan(spark: SparkSession, root: str, endpoints=ENDPOINTS) -> DataFrame:
-    """All silver history, endpoints combined by column name, nested columns as JSON text.
+def silver_scan(spark: SparkSession, root: str) -> DataFrame:
+    """All silver history of every endpoint in one table, nested columns as JSON text.
 
-    Each endpoint folder is read on its own (its nested shapes may differ from
-    the others'), then the endpoints are unioned by name. Absent endpoints are
-    skipped; no endpoint at all is an error.
+    Columns that an endpoint lacks are NULL. No data at all is a FileNotFoundError.
     """
-    parts = []
-    for e in endpoints:
-        try:
-            df = spark.read.option("mergeSchema", "true").parquet(f"{root}/endpoint={e}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                continue
-            raise
-        parts.append(nested_to_json(df).withColumn("endpoint", F.lit(e)))
-    if not parts:
-        raise FileNotFoundError(f"no silver data under {root}")
-    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return out.withColumn("ingestion_date", F.col("ingestion_date").cast("date"))
-
-
-def union_landed(frames: list[DataFrame]) -> DataFrame:
-    """Union landed frames by name with nested columns as JSON text."""
-    return reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        [nested_to_json(f, NESTED_COLUMNS) for f in frames],
-    )
+    try:
+        history = spark.read.option("mergeSchema", "true").parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no silver data under {root}") from error
+        raise
+    return combined(history.withColumn("ingestion_date", F.col("ingestion_date").cast("date")))
+
+
+def combined(history: DataFrame) -> DataFrame:
+    """Landed rows of all endpoints with nested columns as JSON text; an empty history is an error."""
+    if history.isEmpty():
+        raise FileNotFoundError("no endpoint has silver data")
+    return nested_to_json(history)
 
 
 # ---------------------------------------------------------------- gold
