@@ -108,6 +108,17 @@ def trends_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trends_reconcile(trends.trends_daily(gold), monthly)
 
 
+def source_latency_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.source_latency_days(_gold(spark, data_dir), _content(spark, data_dir))
+
+
+def stale_trend_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.stale_trend_facts(
+        read_table(spark, data_dir, "wh_fact_trends_daily"), read_table(spark, data_dir, "wh_dim_topic"),
+        trends.trends_daily(_gold(spark, data_dir)),
+    )
+
+
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     days = _gold(spark, data_dir).where(F.col("published_date").isNotNull()).select("published_date").distinct()
     return days.withColumn("date_key", date_key_of(F.col("published_date")))

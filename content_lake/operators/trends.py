@@ -121,3 +121,37 @@ def source_topic_mix(gold: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("news_site", "content_type")
     return counts.withColumn("share", F.col("items") / F.sum("items").over(w))
+
+
+def source_latency_days(gold: DataFrame, landed: DataFrame) -> DataFrame:
+    """Days from publication to first landing of current items, per (published month, news_site).
+
+    Items without a site or publication day are left out; an item's first landing is the
+    earliest of all its rows in ``landed``, whatever their version.
+    """
+    first = landed.groupBy(F.col("endpoint").alias("content_type"), "id").agg(F.min("ingestion_date").alias("_landed"))
+    days = F.date_diff("_landed", F.col("published_date").cast("date"))
+    return (
+        gold.select("content_type", "id", "news_site", "published_date", "published_month_str")
+        .dropna(subset=["news_site", "published_date"])
+        .join(first, ["content_type", "id"])
+        .groupBy("published_month_str", "news_site")
+        .agg(
+            F.count(F.lit(1)).alias("items"), F.avg(days).alias("avg_days"),
+            F.median(days).alias("median_days"), F.max(days).alias("max_days"),
+        )
+    )
+
+
+def stale_trend_facts(facts: DataFrame, dim_topic: DataFrame, daily: DataFrame) -> DataFrame:
+    """Stored daily trend facts whose day and topic no longer occur in gold.
+
+    An upsert only replaces and adds pairs, so these keep their old counts. A fact whose
+    topic is missing from the dimension is stale and has a NULL name.
+    """
+    current = daily.select(
+        F.date_format(F.col("published_date").cast("date"), "yyyyMMdd").cast("bigint").alias("date_key"),
+        F.col("topic").alias("topic_name"),
+    ).dropna()
+    named = facts.join(dim_topic.select("topic_key", "topic_name"), "topic_key", "left")
+    return named.join(current, ["date_key", "topic_name"], "left_anti").select("date_key", "topic_key", "topic_name", "items_count")
