@@ -26,9 +26,10 @@ REQUIRED_COLUMNS = {
     ),
     "trends_daily": ("published_date", "topic", "items"),
 }
-# Fixed number of hash buckets used to hand out new surrogate keys in parallel;
-# it is part of the key assignment rule, so it must not depend on the cluster.
-KEY_BUCKETS = 256
+# Hash buckets in which new surrogate keys are ranked in parallel. The number is part of the
+# key assignment rule, so it must not depend on the cluster; a bucket holds 150,000 rows of
+# a first load of 10 billion.
+KEY_BUCKETS = 1 << 16
 
 
 def require_columns(tables: dict[str, DataFrame], required=REQUIRED_COLUMNS) -> list[tuple[str, str, bool]]:
@@ -155,43 +156,45 @@ def fact_values(gold: DataFrame, dim_topic: DataFrame, dim_source: DataFrame) ->
     )
 
 
+def new_fact_keys(fact: DataFrame, values: DataFrame) -> DataFrame:
+    """A content_key above the stored maximum for each gold item without a fact; reads key columns only."""
+    new = values.select(*FACT_KEY).distinct().join(fact.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    return assign_keys(new, list(FACT_KEY), "content_key", max_key(fact, "content_key"))
+
+
 def surrogate_keys(fact: DataFrame, values: DataFrame) -> DataFrame:
     """content_key of every fact or gold item: stored keys kept, new items keyed above the maximum."""
     stored = fact.select(*FACT_KEY, "content_key", F.lit(False).alias("is_new"))
-    new = values.select(*FACT_KEY).distinct().join(fact.select(*FACT_KEY), list(FACT_KEY), "left_anti")
-    keyed = assign_keys(new, list(FACT_KEY), "content_key", max_key(fact, "content_key"))
-    return stored.unionByName(keyed.withColumn("is_new", F.lit(True)))
+    return stored.unionByName(new_fact_keys(fact, values).withColumn("is_new", F.lit(True)))
 
 
-def _differs(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)
+def _beside_stored(fact: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """Gold items beside their facts: structs ``_new`` and ``_old`` of the values, NULL on the side that lacks the item."""
+    old = fact.select(*FACT_KEY, "content_key", F.struct(*FACT_VALUES).alias("_old"))
+    return values.select(*FACT_KEY, F.struct(*FACT_VALUES).alias("_new")).join(old, list(FACT_KEY), how)
 
 
 def fact_content_actions(fact: DataFrame, values: DataFrame) -> DataFrame:
     """inserted / updated / unchanged per gold item against the stored fact."""
-    old = fact.select(*FACT_KEY, *[F.col(c).alias(f"_old_{c}") for c in FACT_VALUES], F.lit(True).alias("_stored"))
-    j = values.join(old, list(FACT_KEY), "left")
-    changed = reduce(lambda a, b: a | b, [_differs(F.col(c), F.col(f"_old_{c}")) for c in FACT_VALUES])
     action = (
-        F.when(F.col("_stored").isNull(), F.lit("inserted"))
-        .when(changed, F.lit("updated"))
-        .otherwise(F.lit("unchanged"))
+        F.when(F.col("_old").isNull(), F.lit("inserted"))
+        .when(F.col("_old") == F.col("_new"), F.lit("unchanged"))
+        .otherwise(F.lit("updated"))
     )
-    return j.select(*FACT_KEY, action.alias("action"))
+    return _beside_stored(fact, values, "left").select(*FACT_KEY, action.alias("action"))
 
 
 def fact_content_upsert(fact: DataFrame, values: DataFrame) -> DataFrame:
     """Facts after a type-1 upsert: stored keys kept, gold values (NULLs too) win, nothing deleted."""
-    new_vals = values.select(*FACT_KEY, *[F.col(c).alias(f"_new_{c}") for c in FACT_VALUES]).withColumn(
-        "_in_gold", F.lit(True)
-    )
-    stored = fact.join(new_vals, list(FACT_KEY), "left").select(
-        "content_key", *FACT_KEY,
-        *[F.when(F.col("_in_gold"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in FACT_VALUES],
+    fresh = new_fact_keys(fact, values).withColumnRenamed("content_key", "_fresh_key")
+    return (
+        _beside_stored(fact, values, "full")
+        .join(fresh, list(FACT_KEY), "left")
+        .withColumn("content_key", F.coalesce("content_key", "_fresh_key"))
+        .select("content_key", *FACT_KEY, F.coalesce("_new", "_old").alias("_values"))
+        .select("content_key", *FACT_KEY, "_values.*")
+        .select(*FACT_COLUMNS)
     )
-    fresh = values.join(fact.select(*FACT_KEY), list(FACT_KEY), "left_anti")
-    keyed = assign_keys(fresh, list(FACT_KEY), "content_key", max_key(fact, "content_key"))
-    return stored.unionByName(keyed.select(*stored.columns)).select(*FACT_COLUMNS)
 
 
 def gold_trend_rows(daily: DataFrame, dim_topic: DataFrame) -> DataFrame:
@@ -217,58 +220,60 @@ def fact_trends_upsert(trends: DataFrame, old_dim_topic: DataFrame, gold_rows: D
     return kept.unionByName(gold_rows.select(*kept.columns))
 
 
-def warehouse_constraints(dim_date: DataFrame, dim_source: DataFrame, dim_topic: DataFrame,
-                          fact: DataFrame, trends: DataFrame) -> DataFrame:
-    """Violation counts of the 14 key, uniqueness, reference and not-null rules."""
+def _any_null(cols: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
-    def rows_minus_distinct(name: str, df: DataFrame, cols: list[str], unique: bool) -> DataFrame:
-        # key rules count every row, unique rules only rows whose key is complete
-        nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        total = F.count_if(nonnull) if unique else F.count(F.lit(1))
-        distinct = F.count_distinct(F.when(nonnull, F.struct(*cols)))
-        return df.agg((total - distinct).cast("bigint").alias("violations")).select(
-            F.lit(name).alias("rule"), "violations"
-        )
 
-    def dangling(name: str, df: DataFrame, col: str, dim: DataFrame, dim_col: str) -> DataFrame:
-        keys = dim.select(F.col(dim_col).alias(col)).distinct()
-        missing = df.select(col).join(keys, col, "left_anti")
-        return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-            F.lit(name).alias("rule"), "violations"
-        )
+def _violations(df: DataFrame, **rules: Column) -> DataFrame:
+    """(rule, violations) for each rule, summed in one aggregation over ``df``."""
+    sums = [F.coalesce(F.sum(broken.cast("bigint")), F.lit(0).cast("bigint")).alias(rule) for rule, broken in rules.items()]
+    return df.agg(*sums).unpivot([], list(rules), "rule", "violations")
 
-    def nulls(df: DataFrame, cols: list[str]) -> Column:
-        return F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
 
-    fact_required = ["content_key", "id_content", "content_type", "date_key", "source_key", "topic_key"]
-    not_null_parts = [
-        dim_date.agg(nulls(dim_date, ["date_key", "date", "year", "month", "day"]).alias("n")),
-        dim_source.agg(nulls(dim_source, ["source_key", "news_site", "content_type"]).alias("n")),
-        dim_topic.agg(nulls(dim_topic, ["topic_key", "topic_name"]).alias("n")),
-        fact.agg(nulls(fact, fact_required).alias("n")),
-        trends.agg(nulls(trends, ["date_key", "topic_key", "items_count"]).alias("n")),
-    ]
-    not_null = reduce(lambda a, b: a.unionByName(b), not_null_parts).agg(
-        F.sum("n").cast("bigint").alias("violations")
-    ).select(F.lit("not_null").alias("rule"), "violations")
+def _key_violations(df: DataFrame, rule: str, key: list[str], required: list[str]) -> DataFrame:
+    """Rows beyond one per complete primary key, and rows with a NULL in ``required``."""
+    keys = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(_any_null(required)).alias("_nulls"))
+    return _violations(keys, **{
+        rule: F.col("_rows") - F.when(_any_null(key), F.lit(0)).otherwise(F.lit(1)), "not_null": F.col("_nulls"),
+    })
+
+
+def _repeat_violations(df: DataFrame, rule: str, key: list[str]) -> DataFrame:
+    """Rows that repeat a complete key; a key with a NULL breaks no uniqueness rule."""
+    keys = df.where(~_any_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    return _violations(keys, **{rule: F.col("_rows") - 1})
+
 
+def _reference_violations(df: DataFrame, **rules: tuple[str, DataFrame]) -> DataFrame:
+    """Rows whose column names no row of its dimension, for all dimensions in one pass over ``df``."""
+    for column, dim in rules.values():
+        df = df.join(dim.select(column).distinct().withColumn(f"_has_{column}", F.lit(True)), column, "left")
+    return _violations(df, **{rule: F.col(f"_has_{column}").isNull() for rule, (column, _) in rules.items()})
+
+
+def warehouse_constraints(dim_date: DataFrame, dim_source: DataFrame, dim_topic: DataFrame,
+                          fact: DataFrame, trends: DataFrame) -> DataFrame:
+    """Violation counts of the 14 key, uniqueness, reference and not-null rules."""
+    source_pair, fact_refs = ["news_site", "content_type"], ["date_key", "source_key", "topic_key"]
+    trend_key = ["date_key", "topic_key"]
     parts = [
-        rows_minus_distinct("pk_dim_date", dim_date, ["date_key"], False),
-        rows_minus_distinct("pk_dim_source", dim_source, ["source_key"], False),
-        rows_minus_distinct("pk_dim_topic", dim_topic, ["topic_key"], False),
-        rows_minus_distinct("pk_fact_content", fact, ["content_key"], False),
-        rows_minus_distinct("pk_fact_trends", trends, ["date_key", "topic_key"], False),
-        rows_minus_distinct("uq_dim_source", dim_source, ["news_site", "content_type"], True),
-        rows_minus_distinct("uq_dim_topic", dim_topic, ["topic_name"], True),
-        rows_minus_distinct("uq_fact_content", fact, ["content_type", "id_content"], True),
-        dangling("fk_content_date", fact, "date_key", dim_date, "date_key"),
-        dangling("fk_content_source", fact, "source_key", dim_source, "source_key"),
-        dangling("fk_content_topic", fact, "topic_key", dim_topic, "topic_key"),
-        dangling("fk_trends_date", trends, "date_key", dim_date, "date_key"),
-        dangling("fk_trends_topic", trends, "topic_key", dim_topic, "topic_key"),
-        not_null,
+        _key_violations(dim_date, "pk_dim_date", ["date_key"], ["date_key", "date", "year", "month", "day"]),
+        _key_violations(dim_source, "pk_dim_source", ["source_key"], ["source_key", *source_pair]),
+        _key_violations(dim_topic, "pk_dim_topic", ["topic_key"], ["topic_key", "topic_name"]),
+        _key_violations(fact, "pk_fact_content", ["content_key"], ["content_key", *FACT_KEY, *fact_refs]),
+        _key_violations(trends, "pk_fact_trends", trend_key, [*trend_key, "items_count"]),
+        _repeat_violations(dim_source, "uq_dim_source", source_pair),
+        _repeat_violations(dim_topic, "uq_dim_topic", ["topic_name"]),
+        _repeat_violations(fact, "uq_fact_content", list(FACT_KEY)),
+        _reference_violations(
+            fact.select(*fact_refs), fk_content_date=("date_key", dim_date),
+            fk_content_source=("source_key", dim_source), fk_content_topic=("topic_key", dim_topic),
+        ),
+        _reference_violations(
+            trends.select(*trend_key), fk_trends_date=("date_key", dim_date), fk_trends_topic=("topic_key", dim_topic),
+        ),
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(DataFrame.unionByName, parts).groupBy("rule").agg(F.sum("violations").alias("violations"))
 
 
 # DuckDB SQL stating the constraint counts over the stored warehouse tables.
