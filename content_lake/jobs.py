@@ -234,7 +234,11 @@ def _items(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, d: str) -> DataFrame:
-    return ingest.classify(_items(spark, d), _state(spark, d))
+    return ingest.classify(ingest.tracking_columns(_items(spark, d)), _state(spark, d))
+
+
+def _changed(spark: SparkSession, d: str) -> DataFrame:
+    return ingest.changed_payloads(_items(spark, d), _classified(spark, d))
 
 
 def ingest_key_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +262,7 @@ def ingest_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.changed_rows(_classified(spark, data_dir)).select(
+    return _changed(spark, data_dir).select(
         "fetch_id", "page", "pos", "endpoint", "run_date", "item_id", "decision", "item"
     )
 
@@ -327,20 +331,26 @@ def dim_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select("content_type", "id", "date_key", "topic_key", "source_key")
 
 
-def _fact_values(spark: SparkSession, d: str) -> DataFrame:
-    gold, daily = _load_inputs(spark, d)
-    values = warehouse.dim_value_union(gold, daily)
-    topics = warehouse.dim_topic_upsert(_wh(spark, d, "dim_topic"), values)
+def _fact_values(spark: SparkSession, d: str, job: str) -> DataFrame:
+    # the dimensions and the facts all read gold, so it is written once
+    root = new_run_dir(spark, job)
+    _gold(spark, d).write.parquet(f"{root}/content_enriched")
+    gold = layers.gold_read(spark, root)
+    topics = warehouse.dim_topic_upsert(
+        _wh(spark, d, "dim_topic"), warehouse.dim_value_union(gold, trends.trends_daily(gold))
+    )
     sources = warehouse.dim_source_upsert(_wh(spark, d, "dim_source"), gold)
     return warehouse.fact_values(gold, topics, sources)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.surrogate_keys(_wh(spark, data_dir, "fact_content"), _fact_values(spark, data_dir))
+    items = warehouse.fact_row_filter(_gold(spark, data_dir)).withColumnRenamed("id", "id_content")
+    return warehouse.surrogate_keys(_wh(spark, data_dir, "fact_content"), items)
 
 
 def fact_content_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_content_actions(_wh(spark, data_dir, "fact_content"), _fact_values(spark, data_dir))
+    values = _fact_values(spark, data_dir, "fact_content_upsert")
+    return warehouse.fact_content_actions(_wh(spark, data_dir, "fact_content"), values)
 
 
 def fact_trends_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +410,7 @@ def info_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "bronze_write")
-    changed = ingest.changed_rows(_classified(spark, data_dir))
+    changed = _changed(spark, data_dir)
     layers.bronze_write(changed.select("endpoint", F.col("run_date").alias("ingestion_date"), "item"), root)
     return layers.bronze_read_items(spark, root)
 

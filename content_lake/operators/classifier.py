@@ -3,7 +3,9 @@
 Items the rules label (launch, science, business, policy) are the training set;
 the model reads title and summary tokens (hashed term frequencies weighted by
 inverse document frequency) and is a multinomial logistic regression, all
-Spark ML stages, so training and scoring are distributed. A held-out share of
+Spark ML stages, so training and scoring are distributed. The words of the rules
+are taken out of every text first: the items to predict have none in their titles,
+so a model that leaned on them would have learned nothing of use there. A held-out share of
 the labelled items measures accuracy; items labelled ``other`` get a predicted
 topic and its probability.
 """
@@ -14,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
@@ -32,8 +34,14 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[tokens, stop, tf, idf, lr])
 
 
+def without_rule_words(doc: Column) -> Column:
+    """Lower-cased text less every word in which a topic rule's word occurs."""
+    rule_words = "|".join(word for _, words in text.TOPIC_RULES for word in words)
+    return F.regexp_replace(F.lower(doc), rf"[a-z0-9]*(?:{rule_words})[a-z0-9]*", " ")
+
+
 def _docs(gold: DataFrame) -> DataFrame:
-    return gold.withColumn("doc", F.concat_ws(" ", F.col("title"), F.col("summary")))
+    return gold.withColumn("doc", without_rule_words(F.concat_ws(" ", F.col("title"), F.col("summary"))))
 
 
 def train_and_predict(gold: DataFrame) -> DataFrame:

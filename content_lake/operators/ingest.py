@@ -56,6 +56,11 @@ def cap_items(pages: DataFrame, n: int = CAP_PER_FETCH) -> DataFrame:
     return parse_keys(feed.unpack(trimmed))
 
 
+def tracking_columns(items: DataFrame) -> DataFrame:
+    """The columns that change detection reads; the payload stays behind."""
+    return items.select(*KEY, "updated_at", *feed.ARRIVAL_ORDER)
+
+
 def _dedup_state(state: DataFrame) -> DataFrame:
     return state.groupBy(*KEY).agg(F.max("updated_at").alias("_stored")).withColumn(
         "_has_state", F.lit(True)
@@ -107,10 +112,21 @@ def merge_state(state: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def changed_rows(classified: DataFrame) -> DataFrame:
-    """Items classified new or updated: the payloads that go to bronze."""
+    """Items classified new or updated."""
     return classified.where(F.col("decision").isin("new", "updated"))
 
 
+def changed_payloads(items: DataFrame, classified: DataFrame) -> DataFrame:
+    """``items`` classified new or updated, with their decision: what goes to bronze.
+
+    ``classified`` may lack the payload, so that classifying never sorts it.
+    """
+    position = ("fetch_id", "page", "pos")
+    changed = changed_rows(classified).select(*[F.col(c).alias(f"_{c}") for c in position], "decision")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in position]
+    return items.join(changed, same).drop(*[f"_{c}" for c in position])
+
+
 def _decision_counts(classified: DataFrame, by: list[str]) -> DataFrame:
     d = F.col("decision")
     return classified.groupBy(*by).agg(

@@ -1,17 +1,21 @@
 """Change detection over landed pages read as a stream.
 
-Each micro-batch is classified with the same set-based rules as the batch
-job, against the ingest state left by the previous micro-batch. State, the
-pages already seen (to quarantine retried downloads that arrive in a later
-batch) and the decisions are versioned by batch id, so a batch replayed after
-a restart reads the same prior state and rewrites the same outputs: a restart
-neither repeats nor loses a decision. Changed items are landed in bronze
-before the state version is listed.
+Each micro-batch is classified with the same set-based rules as the batch job,
+against the ingest state that the micro-batches before it left. A micro-batch
+writes only what it adds: the page copies it saw, its items, their decisions and
+the state of the keys it touched. All of it is filed under the batch id, so a
+batch replayed after a restart reads the same prior tables and rewrites its own
+outputs: a restart neither repeats nor loses a decision.
+
+A page downloaded twice counts by its earliest copy. Where that copy arrives in a
+later micro-batch than the other, it takes the other's place: the decisions of the
+keys on both copies are voided, and these keys are classified again from all their
+items that still stand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest
@@ -19,44 +23,75 @@ from ..sources import feed, layers, versioned
 
 STATE = "ingest_state"
 SEEN = "seen_pages"
+ITEMS = "landed_items"
+VOIDED = "voided_keys"
 DECISIONS = "decisions"
+PAGE = ["fetch_id", "page"]
+KEY = list(ingest.KEY)
 
 
-def _prior(spark: SparkSession, root: str, name: str, batch_id: int, empty_schema: str,
-           initial: DataFrame | None = None) -> DataFrame:
-    prior = versioned.latest_load_at_most(spark, root, batch_id)
-    if prior is None:
-        return initial if initial is not None else spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(versioned.table_path(root, name, prior))
+def _up_to(spark: SparkSession, root: str, name: str, load_id: int) -> DataFrame:
+    """Rows that the loads up to ``load_id`` wrote to a table, with the ``load`` of each."""
+    return spark.read.parquet(f"{root}/{name}").where(F.col("load") <= load_id)
+
+
+def _standing(rows: DataFrame, voided: DataFrame) -> DataFrame:
+    """Rows whose key no later load voided."""
+    last = voided.groupBy(*KEY).agg(F.max("load").alias("_voided"))
+    return rows.join(last, KEY, "left").where(F.col("_voided").isNull() | (F.col("load") >= F.col("_voided"))).drop("_voided")
+
+
+def _newest_state(states: DataFrame) -> DataFrame:
+    """Each key's state in the newest load that touched it; keys whose items were all replaced are gone."""
+    last = F.max_by(F.struct("updated_at", "known"), "load").alias("_last")
+    return states.groupBy(*KEY).agg(last).where("_last.known").select(*KEY, "_last.updated_at")
 
 
 def _process(initial_state: DataFrame, root: str):
-    bronze_root = f"{root}/bronze"
+    initial = initial_state.select(*KEY, "updated_at")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = _prior(spark, root, STATE, batch_id, "", initial_state.select(*ingest.KEY, "updated_at"))
-        seen = _prior(spark, root, SEEN, batch_id,
-                      "fetch_id bigint, page int, fetched_at timestamp, page_id bigint")
+        spark, load_id = batch.sparkSession, batch_id + 1
+        prior = versioned.latest_load_at_most(spark, root, batch_id)
         pages = batch.select(*feed.PAGE_COLUMNS, "fetched_at", "body")
-        # a page whose (fetch_id, page) was seen in an earlier batch is a retried copy;
-        # copies within this batch are ranked by the quarantine rule itself
-        fresh = pages.join(seen.select("fetch_id", "page"), ["fetch_id", "page"], "left_anti")
-        items = ingest.landed_items(fresh)
-        classified = ingest.classify(items, state).checkpoint(eager=True)
-        changed = ingest.changed_rows(classified)
-        layers.bronze_write(changed.select("endpoint", F.col("run_date").alias("ingestion_date"), "item"),
-                            bronze_root)
-        load_id = batch_id + 1
-        versioned.write_table(spark, root, DECISIONS, load_id, classified.select(
-            "fetch_id", "page", F.col("pos").cast("int").alias("pos"), "endpoint", "item_id", "updated_at",
-            "decision"))
-        firsts = fresh.withColumn(
-            "_rn", F.row_number().over(Window.partitionBy("fetch_id", "page").orderBy("fetched_at", "page_id"))
-        ).where(F.col("_rn") == 1)
-        new_seen = seen.unionByName(firsts.select("fetch_id", "page", "fetched_at", "page_id"))
-        versioned.write_table(spark, root, SEEN, load_id, new_seen)
-        versioned.write_table(spark, root, STATE, load_id, ingest.merge_state(state, items))
+        copy = F.struct("fetched_at", "page_id")
+        replaces = F.lit(False)
+        if prior is not None:
+            originals = _up_to(spark, root, SEEN, prior).groupBy(*PAGE).agg(F.min(copy).alias("_original"))
+            pages = pages.join(originals, PAGE, "left").where(F.col("_original").isNull() | (copy < F.col("_original")))
+            replaces = F.col("_original").isNotNull()
+        seen = versioned.write_table(
+            spark, root, SEEN, load_id, pages.select(*PAGE, "fetched_at", "page_id", replaces.alias("replaces"))
+        )
+        replaced = seen.where("replaces").select(*PAGE).distinct()
+        items = ingest.landed_items(pages)
+        state = initial if prior is None else _newest_state(_up_to(spark, root, STATE, prior))
+
+        voided = items.select(*KEY).limit(0)
+        if not replaced.isEmpty():
+            standing = _standing(_up_to(spark, root, ITEMS, prior), _up_to(spark, root, VOIDED, prior))
+            voided = standing.select(*PAGE, *KEY).unionByName(items.select(*PAGE, *KEY)).join(
+                replaced, PAGE, "left_semi").select(*KEY).distinct()
+        voided = versioned.write_table(spark, root, VOIDED, load_id, voided)
+        if not voided.isEmpty():
+            again = standing.join(voided, KEY, "left_semi").join(replaced, PAGE, "left_anti")
+            items = items.unionByName(again.select(*items.columns))
+            state = state.join(voided, KEY, "left_anti").unionByName(initial.join(voided, KEY, "left_semi"))
+
+        items = versioned.write_table(spark, root, ITEMS, load_id, items)
+        decisions = versioned.write_table(
+            spark, root, DECISIONS, load_id, ingest.classify(ingest.tracking_columns(items), state)
+        )
+        changed = ingest.changed_payloads(items, decisions)
+        layers.bronze_write(
+            changed.select("endpoint", F.col("run_date").alias("ingestion_date"), "item"), f"{root}/bronze"
+        )
+
+        merged = ingest.merge_state(state, items).withColumn("known", F.lit(True))
+        if prior is not None:
+            touched = items.select(*KEY).unionByName(voided).distinct()
+            merged = touched.join(merged, KEY, "left").withColumn("known", F.coalesce("known", F.lit(False)))
+        versioned.write_table(spark, root, STATE, load_id, merged)
         versioned.commit(spark, root, load_id, note=f"batch {batch_id}")
 
     return process
@@ -64,7 +99,7 @@ def _process(initial_state: DataFrame, root: str):
 
 def start_feed_changes(stream: DataFrame, initial_state: DataFrame, root: str, checkpoint: str,
                        available_now: bool = True):
-    """Start classifying a stream of landed pages; outputs are versioned under ``root``."""
+    """Start classifying a stream of landed pages; outputs are filed under ``root``."""
     writer = stream.writeStream.foreachBatch(_process(initial_state, root)).option(
         "checkpointLocation", checkpoint
     )
@@ -73,14 +108,19 @@ def start_feed_changes(stream: DataFrame, initial_state: DataFrame, root: str, c
 
 
 def all_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Every decision made so far, one row per item, over all committed batches."""
-    loads = spark.read.parquet(f"{root}/_loads").select("load_id").distinct()
-    ids = sorted(int(r[0]) for r in loads.collect())
-    paths = [versioned.table_path(root, DECISIONS, i) for i in ids]
-    return spark.read.parquet(*paths) if paths else spark.createDataFrame(
-        [], "fetch_id bigint, page int, pos int, endpoint string, item_id bigint, updated_at timestamp, decision string"
-    )
+    """The decisions that stand, one row per item, over all committed batches; none before the first."""
+    newest = versioned.current_load(spark, root)
+    if newest is None:
+        return spark.createDataFrame([], (
+            "fetch_id bigint, page int, pos int, endpoint string, item_id bigint, updated_at timestamp, decision string"
+        ))
+    standing = _standing(_up_to(spark, root, DECISIONS, newest), _up_to(spark, root, VOIDED, newest))
+    return standing.select(*PAGE, F.col("pos").cast("int").alias("pos"), *KEY, "updated_at", "decision")
 
 
 def final_state(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_current(spark, root, STATE)
+    """Ingest state after the newest committed batch."""
+    newest = versioned.current_load(spark, root)
+    if newest is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return _newest_state(_up_to(spark, root, STATE, newest))
