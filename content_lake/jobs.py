@@ -514,8 +514,9 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay.replay_trend_facts(
-        _content(spark, data_dir), _wh(spark, data_dir, "fact_trends_daily"), _wh(spark, data_dir, "dim_topic")
+    return replay.replay_days(
+        spark, _content(spark, data_dir), _wh(spark, data_dir, "fact_trends_daily"), _wh(spark, data_dir, "dim_topic"),
+        new_run_dir(spark, "daily_replay_backfill"),
     )
 
 

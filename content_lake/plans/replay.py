@@ -1,23 +1,27 @@
 """Replaying landing days through gold and the warehouse load.
 
-Replaying day d recomputes gold from the rows landed up to d and upserts its
-daily trend counts, so a (date_key, topic) pair ends with its count on the last
-day it appeared in gold. That outcome is computed here in one pass instead of
-one load per day: each item's current version changes only on a day it lands a
-row that outranks the current one, which gives per item a set of tenure
-intervals over the landing days; a pair's final count is the number of
-intervals that are current on the pair's last day.
+Replaying day d rebuilds gold from the rows landed up to d and upserts its daily
+trend counts, so a (date_key, topic) pair ends with its count on the last day it
+appeared in gold. An item's current version changes only on a day that lands a row
+which outranks it, so one pass over the history gives every day's moves: how many
+items entered and left each pair. ``replay_days`` then loads the days in order from
+these moves, a table bounded by the calendar, and publishes each day by itself.
+``replay_trend_facts`` states only the outcome, without the days between.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text
 from ..functions.timeparse import date_key, try_iso_instant
 from ..operators.conform import ITEM_KEY, content_type_tag
 from ..operators.enrich import publish_time_columns
+from ..session import new_run_dir
+from ..sources import versioned
+
+TREND_FACTS = "trend_facts"
 
 
 def _rank(df: DataFrame) -> DataFrame:
@@ -36,8 +40,10 @@ def tenure_intervals(history: DataFrame) -> DataFrame:
     """Per item and landing day of the item: the current version's (published_date, topic).
 
     ``last_day`` is the last global landing day on which that version is still
-    current (the day before the item's next landing day, or the final day).
+    current (the day before the item's next landing day, ``next_day``, or the final day).
+    Rows without a landing day belong to no day's load.
     """
+    history = history.where(F.col("ingestion_date").isNotNull())
     rows = _rank(content_type_tag(history))
     per_day = rows.groupBy(*ITEM_KEY, "ingestion_date").agg(F.max("_rank").alias("_best"))
     upto = Window.partitionBy(*ITEM_KEY).orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -59,25 +65,78 @@ def tenure_intervals(history: DataFrame) -> DataFrame:
         *ITEM_KEY,
         F.col("ingestion_date").alias("first_day"),
         "last_day",
+        F.col("_next_day").alias("next_day"),
         F.col("_cur.title").alias("title"),
         F.col("_cur.published_at").alias("published_at"),
     )
     version = publish_time_columns(version).withColumn("topic", text.topic(F.col("title")))
-    return version.select(*ITEM_KEY, "first_day", "last_day", "published_date", "topic")
+    return version.select(*ITEM_KEY, "first_day", "last_day", "next_day", "published_date", "topic")
 
 
 def replayed_trend_counts(history: DataFrame) -> DataFrame:
     """Final gold count of every (published_date, topic) pair after replaying all days."""
     iv = tenure_intervals(history).where(F.col("published_date").isNotNull())
-    w = Window.partitionBy("published_date", "topic")
-    return (
-        iv.withColumn("_end", F.max("last_day").over(w))
-        .where(F.col("last_day") == F.col("_end"))
-        .groupBy("published_date", "topic")
-        .agg(F.count(F.lit(1)).alias("items"))
+    # counted per last day before the shuffle, so a busy pair is never gathered item by item
+    per_end = iv.groupBy("published_date", "topic", "last_day").agg(F.count(F.lit(1)).alias("items"))
+    return per_end.groupBy("published_date", "topic").agg(F.max_by("items", "last_day").alias("items"))
+
+
+def daily_moves(history: DataFrame) -> DataFrame:
+    """Per landing day, how the number of current items of each (date_key, topic_name) changes."""
+    iv = tenure_intervals(history).where(F.col("published_date").isNotNull())
+    entered = iv.select(F.col("first_day").alias("day"), "published_date", "topic", F.lit(1).alias("change"))
+    left = iv.where(F.col("next_day").isNotNull()).select(
+        F.col("next_day").alias("day"), "published_date", "topic", F.lit(-1).alias("change")
+    )
+    moves = entered.unionByName(left).groupBy("day", "published_date", "topic").agg(F.sum("change").alias("change"))
+    return moves.where(F.col("change") != 0).select(
+        "day", date_key(F.col("published_date")).alias("date_key"), F.col("topic").alias("topic_name"), "change"
     )
 
 
+def _stored_facts(trends: DataFrame, dim_topic: DataFrame) -> DataFrame:
+    names = dim_topic.select("topic_key", "topic_name")
+    return trends.join(names, "topic_key", "left").select("date_key", "topic_name", "items_count")
+
+
+def _after_day(facts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Trend facts after one more day: pairs in gold take their count there, others keep theirs."""
+    both = facts.unionByName(moves.select(
+        "date_key", "topic_name", F.lit(None).cast("bigint").alias("items_count"), F.col("change").alias("in_gold")
+    ))
+    # one row per calendar day and topic: small enough for one task and one file
+    pairs = both.coalesce(1).groupBy("date_key", "topic_name").agg(
+        F.max("items_count").alias("items_count"), F.sum("in_gold").alias("in_gold")
+    )
+    count = F.when(F.col("in_gold") > 0, F.col("in_gold")).otherwise(F.col("items_count"))
+    return pairs.withColumn("items_count", count)
+
+
+def replay_days(spark: SparkSession, history: DataFrame, trends: DataFrame, dim_topic: DataFrame, root: str) -> DataFrame:
+    """Load the landing days in order, each published whole under ``root``; returns the last day's trend facts.
+
+    A load's id is its day (yyyyMMdd). A run that finds published days goes on
+    with the first day after them, so a stopped replay loses at most the day it was in.
+    """
+    moves_path = new_run_dir(spark, "replay_moves")
+    daily_moves(history).write.parquet(moves_path)
+    moves = spark.read.parquet(moves_path)
+    days = sorted(r[0] for r in history.select("ingestion_date").distinct().collect() if r[0] is not None)
+    done = versioned.current_load(spark, root)
+    if done is None:
+        facts = _stored_facts(trends, dim_topic).withColumn("in_gold", F.lit(0).cast("bigint"))
+    else:
+        facts = versioned.read_current(spark, root, TREND_FACTS)
+    for day in days:
+        load_id = int(f"{day:%Y%m%d}")
+        if done is None or load_id > done:
+            facts = versioned.write_table(
+                spark, root, TREND_FACTS, load_id, _after_day(facts, moves.where(F.col("day") == F.lit(day)))
+            )
+            versioned.commit(spark, root, load_id, note="day replay")
+    return facts.select("date_key", "topic_name", "items_count")
+
+
 def replay_trend_facts(history: DataFrame, trends: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Trend facts after replaying every landing day: (date_key, topic_name, items_count)."""
     gold = replayed_trend_counts(history).select(
@@ -85,8 +144,5 @@ def replay_trend_facts(history: DataFrame, trends: DataFrame, dim_topic: DataFra
         F.col("topic").alias("topic_name"),
         F.col("items").cast("bigint").alias("items_count"),
     )
-    names = dim_topic.select("topic_key", "topic_name")
-    stored = trends.join(names, "topic_key", "left").select("date_key", "topic_name", "items_count")
-    kept = stored.join(gold.select("date_key", "topic_name"), ["date_key", "topic_name"], "left_anti")
+    kept = _stored_facts(trends, dim_topic).join(gold.select("date_key", "topic_name"), ["date_key", "topic_name"], "left_anti")
     return kept.unionByName(gold)
-

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
+
 from content_lake.functions.text import DEFAULT_TOPIC, TOPIC_RULES
 from content_lake.plans import replay
 
@@ -59,3 +61,40 @@ def test_replay_matches_day_by_day(spark, small_dir):
     got = replay.replayed_trend_counts(content).collect()
     got = {(int(r["published_date"].strftime("%Y%m%d")), r["topic"]): r["items"] for r in got}
     assert got == facts
+
+
+def _version(day, item_id, title, published, updated):
+    return (item_id, "articles", title, None, "Site", published, updated, day)
+
+
+def test_days_load_in_order_and_resume_after_a_stop(spark, tmp_path, monkeypatch):
+    d = [dt.date(2026, 1, n) for n in range(1, 5)]
+    jan1, jan2 = "2026-01-01T00:00:00Z", "2026-01-02T00:00:00Z"
+    content = spark.createDataFrame([
+        _version(d[0], 1, "Rocket", jan1, jan1), _version(d[0], 2, "Rocket", jan1, jan1),
+        _version(d[1], 1, "Moon", jan1, jan2),  # moves from launch to science
+        _version(d[2], 2, "Moon", jan2, jan2),  # launch on 1 January vanishes with a count of 1
+        _version(d[3], 1, "Rocket", jan2, jan1),  # older than the current version: moves nothing
+    ], "id bigint, endpoint string, title string, summary string, news_site string, published_at string, "
+       "updated_at string, ingestion_date date")
+    topics = spark.createDataFrame([(1, "launch"), (2, "science")], "topic_key bigint, topic_name string")
+    stored = spark.createDataFrame([(20260101, 1, 40), (20251231, 2, 7)],
+                                   "date_key bigint, topic_key bigint, items_count bigint")
+    root, write, written = str(tmp_path / "replay"), replay.versioned.write_table, []
+
+    def stopping(spark, root, name, load_id, df):
+        out = write(spark, root, name, load_id, df)
+        written.append(load_id)
+        if written == [20260101, 20260102, 20260103]:  # stopped before the third day is published
+            raise InterruptedError
+        return out
+
+    monkeypatch.setattr(replay.versioned, "write_table", stopping)
+    with pytest.raises(InterruptedError):
+        replay.replay_days(spark, content, stored, topics, root)
+    assert replay.versioned.current_load(spark, root) == 20260102
+    got = replay.replay_days(spark, content, stored, topics, root)
+    assert written[3:] == [20260103, 20260104]
+    rows = sorted(map(tuple, got.collect()))
+    assert rows == [(20251231, "science", 7), (20260101, "launch", 1), (20260101, "science", 1), (20260102, "science", 1)]
+    assert rows == sorted(map(tuple, replay.replay_trend_facts(content, stored, topics).collect()))
