@@ -119,7 +119,7 @@ def replay_days(spark: SparkSession, history: DataFrame, trends: DataFrame, dim_
     with the first day after them, so a stopped replay loses at most the day it was in.
     """
     moves_path = new_run_dir(spark, "replay_moves")
-    daily_moves(history).write.parquet(moves_path)
+    daily_moves(history).repartition(1).write.parquet(moves_path)  # bounded by the calendar, read once a day
     moves = spark.read.parquet(moves_path)
     days = sorted(r[0] for r in history.select("ingestion_date").distinct().collect() if r[0] is not None)
     done = versioned.current_load(spark, root)
