@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -87,14 +88,29 @@ def signatures() -> list[Signature]:
     return sorted(rules, key=lambda r: -r.priority)
 
 
+class Covered:
+    """Places taken so far, of which only those that lie in no other are kept, in order."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def take(self, start: int, end: int) -> bool:
+        """Take a place unless it lies in one taken before. As none holds another, ends rise with starts."""
+        last = bisect_right(self.starts, start)
+        if last and self.ends[last - 1] >= end:
+            return False
+        inner = slice(bisect_left(self.starts, start), bisect_right(self.ends, end))
+        self.starts[inner], self.ends[inner] = [start], [end]
+        return True
+
+
 def detections(words: bytes, rules: list[Signature]) -> list[tuple[int, int, Signature]]:
     """Places where a rule matches, but for those inside a place of equal or higher priority."""
-    kept: list[tuple[int, int, Signature]] = []
+    covered = Covered()
     found = [(m.start(), m.end(), r) for r in rules if any(k in words for k in r.keywords) for m in r.pattern.finditer(words)]
-    for start, end, rule in sorted(found, key=lambda d: (-d[2].priority, d[0] - d[1], d[0])):
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
-    return kept
+    found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
+    return [place for place in found if covered.take(*place[:2])]
 
 
 def scan(text: str | None, rules: list[Signature]) -> tuple:

@@ -274,3 +274,14 @@ def test_nearest_codes_match_brute_force(spark):
         got[r["query_id"]].append((r["distance"], r["neighbour_id"]))
     known = {i: c for i, c in codes if i is not None and c is not None}
     assert got == {q: sorted(((known[q] ^ c).bit_count(), i) for i, c in known.items())[:5] for q in known if q % 100 == 0}
+
+
+def test_licence_places_inside_earlier_ones_are_left_out():
+    rng = random.Random(5)
+    for _ in range(500):
+        covered, taken = licenses.Covered(), []
+        for start, length in [(rng.randrange(20), rng.randrange(1, 8)) for _ in range(12)]:
+            place = (start, start + length)
+            inside = any(a <= place[0] and place[1] <= b for a, b in taken)
+            assert covered.take(*place) == (not inside)
+            taken += [] if inside else [place]
