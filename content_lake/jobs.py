@@ -17,7 +17,7 @@ from .functions import text
 from .functions.jsontext import array_json
 from .functions.jsontext import nested_to_json as serialise_nested
 from .functions.timeparse import date_key as date_key_of
-from .operators import analytics, classifier, conform, enrich, ingest, sketches, stability, trends, warehouse
+from .operators import analytics, audit, classifier, conform, enrich, history, ingest, sketches, stability, trends, warehouse
 from .plans import end_to_end, extract, load, refresh, replay
 from .session import new_run_dir
 from .sources import feed, info, layers
@@ -520,6 +520,60 @@ def daily_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- history and audits
+
+def content_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.content_history(_content(spark, data_dir))
+
+
+def item_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.item_version_churn(_content(spark, data_dir))
+
+
+def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_trend_restatement(_content(spark, data_dir))
+
+
+def lost_update_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost keys of the ingest state; the corrected state is stored in the run's folder."""
+    root = new_run_dir(spark, "lost_update_recovery")
+    audit.compared_state(_state(spark, data_dir), _content(spark, data_dir)).write.parquet(f"{root}/compared")
+    compared = spark.read.parquet(f"{root}/compared")
+    audit.corrected_state(compared).write.parquet(f"{root}/state")
+    return audit.lost_updates(compared)
+
+
+def site_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = enrich.publish_time_columns(_current(spark, data_dir).select("news_site", "published_at"))
+    return audit.site_registry_check(read_table(spark, data_dir, "info_snapshots"), current)
+
+
+def provider_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = enrich.publish_time_columns(_current(spark, data_dir).select("content_type", "id", "published_at"))
+    return audit.provider_coverage_monthly(_content(spark, data_dir), current)
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "feed_schema_drift")
+    pages = _pages(spark, data_dir).select(*feed.PAGE_COLUMNS, "fetched_at", "body")
+    audit.member_types(feed.unpack(feed.kept_pages(pages))).write.parquet(root)
+    return audit.feed_schema_drift(spark.read.parquet(root))
+
+
+def json_lines_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed items landed as JSON lines, then every landed day converted to silver."""
+    root = new_run_dir(spark, "json_lines_to_silver")
+    changed = _changed(spark, data_dir)
+    layers.bronze_write(changed.select("endpoint", F.col("run_date").alias("ingestion_date"), "item"), f"{root}/bronze")
+    landed = layers.bronze_read_items(spark, f"{root}/bronze")
+    days = [str(r[0]) for r in landed.select("ingestion_date").distinct().collect()]
+    silver = refresh.convert_days(spark, f"{root}/bronze", f"{root}/silver", days) if days else layers.bronze_scan_all(spark, f"{root}/bronze")
+    return silver.select(
+        "endpoint", "ingestion_date", "id", "title", "summary", "news_site", "url", "image_url", "published_at",
+        "updated_at", "featured", "authors", "launches", "events",
+    )
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -28,6 +28,15 @@ def refresh_silver(spark: SparkSession, bronze_day: DataFrame, silver_root: str,
     return back.where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
 
 
+def convert_days(spark: SparkSession, bronze_root: str, silver_root: str, run_dates: list[str]) -> DataFrame:
+    """Convert landing days from bronze JSON lines to silver in one write, replacing those days; returns all silver."""
+    if not run_dates or not all(run_dates):
+        raise ValueError("run dates are required")
+    days = [F.lit(day).cast("date") for day in run_dates]
+    layers.silver_write(layers.bronze_scan_all(spark, bronze_root).where(F.col("ingestion_date").isin(*days)), silver_root)
+    return layers.silver_read(spark, silver_root)
+
+
 def refresh_gold(spark: SparkSession, silver_history: DataFrame, gold_root: str) -> dict[str, int]:
     """Rebuild the five gold tables from all silver history; returns their row counts.
 

@@ -117,6 +117,23 @@ EXPECTED = {
         ("2026-01", "science", 1, "base", 1), ("2026-01", "science", 2, "moon", 1),
         ("2026-02", "launch", 1, "rocket", 1), ("2026-02", "launch", 2, "test", 1),
     ],
+    "content_history": [
+        ("articles", 1, JAN6, JAN8, False, "NASA Rocket lands", "rocket Rocket moon", "Alpha", JAN5, "launch"),
+        ("articles", 1, JAN8, None, True, "Moon base on the Moon", None, "Alpha", JAN5, "science"),
+        ("blogs", 1, JAN6, None, True, "Rocket test", "", "  ", FEB2, "launch"),
+        ("reports", 2, JAN8, None, True, "Quiet day", "of the", None, None, "other"),
+    ],
+    "item_version_churn": [("2026-01", 1, 1, 0, 1, 1.0), ("2026-02", 1, 0, 0, 0, 0.0), (None, 1, 0, 0, 0, 0.0)],
+    "monthly_trend_restatement": [("2026-01", "science", 1, 1, 0), ("2026-02", "launch", 1, 1, 0)],
+    "lost_update_recovery": [("articles", 3, "never_landed", None, None)],
+    "site_registry_check": [("", None, 1, 1, FEB2), ("alpha", None, 1, 1, JAN5)],
+    "feed_schema_drift": [
+        ("articles", JAN6, "id", "number", 4), ("articles", JAN6, "id", "string", 2),
+        ("articles", JAN6, "updated_at", "missing", 4), ("articles", JAN6, "updated_at", "string", 2),
+    ],
+    "json_lines_to_silver": [
+        ("articles", JAN6, 1, *[None] * 6, "2026-01-01T00:00:00Z", *[None] * 4), ("articles", JAN6, 2, *[None] * 11),
+    ],
     "approx_top_keywords": [("base", 1.0), ("day", 1.0), ("moon", 2.0), ("quiet", 1.0), ("rocket", 1.0), ("test", 1.0)],
 }
 
