@@ -219,6 +219,20 @@ def test_packing_covers_every_token_once(documents, rows, nothing):
     assert packing.packed(nothing, TOKENIZER).count() == 0
 
 
+def test_related_documents_share_windows_in_a_large_corpus(spark):
+    rng, rows = random.Random(4), []
+    letters = [c for c in "abcdefghijklmnopqrstuvwxyz"]
+    for group in range(500):  # made-up texts: four of each group draw on the same few words
+        words = ["".join(rng.choices(letters, k=2)) for _ in range(40)]
+        rows += [(4 * group + i, " ".join(rng.choices(words, k=950)), "en", "s", 1) for i in range(4)]
+    rng.shuffle(rows)
+    held = defaultdict(set)
+    for r in packing.packed(spark.createDataFrame(rows, DOCUMENT).repartition(8), TOKENIZER).collect():
+        held[r["sequence_id"]].add(r["doc_id"])
+    together = {d // 4 for docs in held.values() for d in docs if {d // 4 * 4 + i for i in range(4)} <= docs}
+    assert len(together) > 400
+
+
 PAGES = [(i, f"https://A{i % 9}.Spam-Farm.example.net/x" if i % 4 == 0 else f"http://h{i % 11}.example.com/{'de' if i % 3 else 'fr'}/{i}?q", f"<p>{i % 30}</p>") for i in range(120)]
 PAGES += [(500, None, None), (501, "no scheme", ""), (502, "x://example.org/en/12#a", "é" * 3_000_000), (502, "x://example.org/en/12#a", "é" * 3_000_000)]
 
