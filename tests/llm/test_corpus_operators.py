@@ -169,6 +169,14 @@ def test_cutoffs_reject_junk_and_keep_good_documents(spark):
     assert sum(kept.values()) >= 0.98 * 2700
 
 
+def test_few_hundred_labels_a_language_certify_a_cutoff(spark):
+    # made-up documents in four languages: every tenth is full of symbols and labelled bad
+    rows = [(i, " ".join(f"w{i}x{k}" + "%%" * (i % 10 == 0) for k in range(60)), "abcd"[i // 300], "s", 1) for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 10 > 0), 0) for i in range(1200)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in quality.judged(spark.createDataFrame(rows, DOCUMENT), labels).where("kept").collect()}
+    assert kept == {i for i in range(1200) if i % 10}
+
+
 def test_languages(spark, documents, nothing):
     model = language_id.fit(documents)
     got = {r["doc_id"]: r for r in language_id.identified(documents, model).collect()}
