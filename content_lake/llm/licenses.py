@@ -33,7 +33,7 @@ FAMILIES = [
     ("cc-by-nd", r"(?:creative commons|cc) (?:by|attribution) (?:nd|no ?deriv(?:ative)?s?)", "creative commons|cc ", ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc-sa", r"(?:creative commons|cc) (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)", "creative commons|cc ", ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc-nd", r"(?:creative commons|cc) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s?)", "creative commons|cc ", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc0", r"(?:creative commons|cc) ?(?:0|zero)", "creative commons|cc ", ("1 0",)),
+    ("cc0", r"(?:creative commons|cc) ?(?:0|zero)", "creative commons|cc |cc0|cczero", ("1 0",)),
     ("apache", rf"apache(?: software)?(?: {LICENCE})?", "apache", ("1 0", "1 1", "2 0")),
     ("mpl", rf"(?:mpl|mozilla public {LICENCE})", "mpl|mozilla public", ("1 0", "1 1", "2 0")),
     ("epl", rf"(?:epl|eclipse public {LICENCE})", "epl|eclipse public", ("1 0", "2 0")),
@@ -46,8 +46,8 @@ FAMILIES = [
     ("odbl", rf"(?:odbl|open database {LICENCE})", "odbl|open database", ("1 0",)),
     ("ms-pl", rf"microsoft public {LICENCE}", "microsoft public", ()),
     ("boost", rf"boost software {LICENCE}", "boost", ("1 0",)),
-    ("mit", rf"(?:mit|expat) {LICENCE}", "mit |expat ", ()),
-    ("isc", rf"isc {LICENCE}", "isc ", ()),
+    ("mit", rf"(?:mit|expat) {LICENCE}", "mit licen|expat licen", ()),
+    ("isc", rf"isc {LICENCE}", "isc licen", ()),
     ("bsd-2-clause", rf"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: {LICENCE})?", "bsd", ()),
     ("bsd-3-clause", rf"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: {LICENCE})?", "bsd", ()),
     ("bsd", rf"bsd(?: style)? {LICENCE}", "bsd", ()),
@@ -63,10 +63,6 @@ FORMS = [
     (r"(?:licen[cs]ed|released|distributed|available|published) (?:under|by) (?:the )?(?:terms of )?(?:the )?", 2, 0.95),
     (r"", 1, 0.8),
 ]
-# No signature can match a text that has none of these
-GATE = (b"licen", b"public domain", b"creative commons", b"cc ", b"gpl", b"gfdl", b"mpl", b"epl", b"eupl", b"cddl", b"odbl", b"wtfpl", b"apache", b"bsd", b"proprietary", b"unauthori")
-
-
 class Signature(NamedTuple):
     label: str
     pattern: re.Pattern
@@ -108,7 +104,8 @@ class Covered:
 def detections(words: bytes, rules: list[Signature]) -> list[tuple[int, int, Signature]]:
     """Places where a rule matches, but for those inside a place of equal or higher priority."""
     covered = Covered()
-    found = [(m.start(), m.end(), r) for r in rules if any(k in words for k in r.keywords) for m in r.pattern.finditer(words)]
+    held = {k: k in words for k in {k for r in rules for k in r.keywords}}
+    found = [(m.start(), m.end(), r) for r in rules if any(map(held.get, r.keywords)) for m in r.pattern.finditer(words)]
     found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
     return [place for place in found if covered.take(*place[:2])]
 
@@ -123,7 +120,7 @@ def scan(text: str | None, rules: list[Signature]) -> tuple:
         while (at := words.find(sought, at + 1)) >= 0:
             places.append(at)
             base.add(label)
-    found = detections(words, rules) if any(k in words for k in GATE) else []
+    found = detections(words, rules)
     index = lambda at: words.count(b" ", 0, at)
     labels = base | {rule.label for _, _, rule in found}
     return (

@@ -199,6 +199,16 @@ def test_license_rules():
     assert scan("cc by " * 3)[1:4] == (3, 0, 4)
 
 
+def test_licence_keywords_never_hide_a_match():
+    rules = licenses.signatures()
+    unfiltered = [r._replace(keywords=(b"",)) for r in rules]
+    assert licenses.scan("Released under CC0 1.0", rules)[5] == "cc0-1.0"
+    names = ["CC0", "CCZero", "CC BY-SA 4.0", "GNU GPL v2", "MIT License", "Expat licence", "ISC license", "AGPL-3.0", "new BSD", "zlib/libpng License",
+             "Boost Software License", "SIL Open Font License 1.1", "WTFPL", "unlicense.org", "placed in the public domain", "Unauthorised copying of this file"]
+    for name in names:
+        assert licenses.scan(name, rules) == licenses.scan(name, unfiltered) and licenses.scan(name, rules)[6] > 0
+
+
 def test_packing_covers_every_token_once(documents, rows, nothing):
     got = packing.packed(documents, TOKENIZER).collect()
     tokenizer, texts = Tokenizer.from_file(TOKENIZER), {d: t or "" for d, t, *_ in rows}
