@@ -63,6 +63,41 @@ FORMS = [
     (r"(?:licen[cs]ed|released|distributed|available|published) (?:under|by) (?:the )?(?:terms of )?(?:the )?", 2, 0.95),
     (r"", 1, 0.8),
 ]
+# SPDX identifiers that differ from the names above
+SPDX = {
+    "mit": "mit", "mit-0": "mit 0", "isc": "isc", "zlib": "zlib", "ofl-1.0": "ofl 1 0", "ofl-1.1": "ofl 1 1", "artistic-1.0": "artistic 1 0",
+    "artistic-2.0": "artistic 2 0", "boost-1.0": "bsl 1 0", "ms-pl": "ms pl", "unlicense": "unlicense", "0bsd": "0bsd", "osl-3.0": "osl 3 0",
+    "afl-3.0": "afl 3 0", "python-2.0": "python 2 0", "postgresql": "postgresql", "ncsa": "ncsa", "cecill-2.1": "cecill 2 1",
+}
+GRANT = "permission is hereby granted free of charge"
+PUBLISHED = "general public license as published by the free software foundation either version"
+GNU = [("gpl", "", "123"), ("lgpl", "(?:lesser |library )", "23"), ("agpl", "affero ", "3")]
+# Words of licence texts and standard notices: label, pattern, keyword that every match holds
+NOTICES = [
+    ("mit", rf"{GRANT}(?! to any person or organization)(?! to any person obtaining a copy of the font software)", GRANT),
+    ("boost-1.0", f"{GRANT} to any person or organization", GRANT),
+    ("ofl", f"{GRANT} to any person obtaining a copy of the font software", GRANT),
+    ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
+    ("bsd", "redistribution and use in source and binary forms", "redistribution and use"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "will the authors be held liable"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    *[(f"{label}-{v}", f"gnu {name}{PUBLISHED} {v}(?: 0)?", "as published by the free software") for label, name, versions in GNU for v in versions],
+]
+CC_KINDS = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
+# Addresses of licences: label, pattern, keyword
+LINKS = [
+    *[(f"cc-{kind}-{v}", f"creativecommons org licenses {kind} {v}".replace("-", " ").replace(".", " "), "creativecommons org")
+      for kind in CC_KINDS for v in ("1.0", "2.0", "2.5", "3.0", "4.0")],
+    *[(f"cc-{kind}", f"creativecommons org licenses {kind}".replace("-", " ") + "(?! (?:sa|nc|nd|[0-9]) )", "creativecommons org") for kind in CC_KINDS],
+    ("cc0-1.0", "creativecommons org publicdomain zero 1 0", "creativecommons org"),
+    ("apache-2.0", "apache org licenses license 2 0", "apache org"),
+    ("mpl-2.0", "mozilla org mpl 2 0", "mozilla org"),
+    *[(f"{label}-{v}", f"gnu org licenses (?:old licenses )?{label} {v}(?: 0)?", "gnu org") for label, _, versions in GNU for v in versions],
+    *[(label, f"opensource org licenses? {label}".replace("-", " ").replace(".", " "), "opensource org")
+      for label in ("mit", "isc", "zlib", "bsd-2-clause", "bsd-3-clause", "apache-2.0")],
+]
+
+
 class Signature(NamedTuple):
     label: str
     pattern: re.Pattern
@@ -72,8 +107,12 @@ class Signature(NamedTuple):
 
 
 def signatures() -> list[Signature]:
-    """Every family, form and version as one rule, the most binding and specific first."""
-    rules = []
+    """Every family, form and version, identifier, notice and address as one rule, the most binding and specific first."""
+    spdx = [(label, rf"spdx {LICENCE} identifier {name}", "spdx licen") for label, name in SPDX.items()]
+    rules = [
+        Signature(label, re.compile(rf"(?<= ){pattern}(?= )".encode()), (keyword.encode(),), priority, score)
+        for texts, priority, score in ((spdx, 7, 1.0), (NOTICES, 5, 0.95), (LINKS, 5, 0.9)) for label, pattern, keyword in texts
+    ]
     for label, name, keywords, versions in FAMILIES:
         for prefix, priority, score in FORMS:
             for version in (*versions, None):

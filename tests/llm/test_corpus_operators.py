@@ -199,6 +199,23 @@ def test_license_rules():
     assert scan("cc by " * 3)[1:4] == (3, 0, 4)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("// SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: ISC", "isc"), ("SPDX-License-Identifier: Zlib", "zlib"),
+    ("SPDX-License-Identifier: OFL-1.1", "ofl-1.1"), ("SPDX-License-Identifier: Artistic-2.0", "artistic-2.0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy", "boost-1.0"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "gpl,gpl-3"),
+    ("https://creativecommons.org/licenses/by-nc-sa/4.0/", "cc-by-nc-sa-4.0"), ("http://creativecommons.org/licenses/by/3.0/deed.de", "cc-by-3.0"),
+    ("https://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"), ("https://opensource.org/licenses/MIT", "mit"),
+])
+def test_real_licence_notices(text, label):
+    rules = licenses.signatures()
+    assert licenses.scan(text, rules)[5] == label
+    assert licenses.scan(text, rules) == licenses.scan(text, [r._replace(keywords=(b"",)) for r in rules])
+
+
 def test_licence_keywords_never_hide_a_match():
     rules = licenses.signatures()
     unfiltered = [r._replace(keywords=(b"",)) for r in rules]
