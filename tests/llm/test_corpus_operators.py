@@ -254,6 +254,12 @@ def test_packing_covers_every_token_once(documents, rows, nothing):
     assert packing.packed(nothing, TOKENIZER).count() == 0
 
 
+@pytest.mark.parametrize("text", ["It's the DOG'S X-ray, No.12 they'll ''s", "\x1codd\tblanks\r\x0b here", "İstanbul ΣΑΣ 水の <|endoftext|> e\u0301", "naïve Straße ÿ 3.14!?"])
+def test_words_are_encoded_as_in_whole_texts(text):
+    expected = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert packing.worker_spellings(TOKENIZER).encode(text).tolist() == expected
+
+
 def test_related_documents_share_windows_in_a_large_corpus(spark):
     rng, rows = random.Random(4), []
     letters = [c for c in "abcdefghijklmnopqrstuvwxyz"]
@@ -262,7 +268,7 @@ def test_related_documents_share_windows_in_a_large_corpus(spark):
         rows += [(4 * group + i, " ".join(rng.choices(words, k=950)), "en", "s", 1) for i in range(4)]
     rng.shuffle(rows)
     held = defaultdict(set)
-    for r in packing.packed(spark.createDataFrame(rows, DOCUMENT).repartition(8), TOKENIZER).collect():
+    for r in packing.packed(spark.createDataFrame(rows, DOCUMENT).repartition(8), TOKENIZER, shard=100).collect():  # at least 20 indexes
         held[r["sequence_id"]].add(r["doc_id"])
     together = {d // 4 for docs in held.values() for d in docs if {d // 4 * 4 + i for i in range(4)} <= docs}
     assert len(together) > 400
