@@ -421,8 +421,9 @@ def bronze_scan(spark: SparkSession, data_dir: str, run_date: str) -> DataFrame:
 
 def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "silver_write")
-    layers.silver_write(_content(spark, data_dir), root)
-    return layers.silver_read(spark, root).select(*LANDED_COLUMNS)
+    content = _content(spark, data_dir)
+    layers.silver_write(content, root)
+    return layers.silver_read(spark, root, content.schema).select(*LANDED_COLUMNS)
 
 
 def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +440,7 @@ def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     content = _content(spark, data_dir)
     root = new_run_dir(spark, "bronze_silver_reconcile")
     layers.silver_write(content, root)
-    silver = layers.silver_read(spark, root)
+    silver = layers.silver_read(spark, root, content.schema)
     b = content.groupBy("endpoint", "ingestion_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
     s = silver.groupBy("endpoint", "ingestion_date").agg(F.count(F.lit(1)).alias("silver_rows"))
     return b.join(s, ["endpoint", "ingestion_date"], "left").fillna(0, subset=["silver_rows"])

@@ -20,9 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
+from ..session import new_run_dir
 
 NUM_FEATURES = 1 << 18
 HOLDOUT_FRACTION = 0.2
+PREDICTIONS = (
+    "content_type string, id long, title string, rule_topic string, predicted_topic string, probability double, split string"
+)
 
 
 def _pipeline() -> Pipeline:
@@ -49,9 +53,13 @@ def train_and_predict(gold: DataFrame) -> DataFrame:
 
     Output columns: content_type, id, title, rule_topic, predicted_topic,
     probability, split ('holdout' rows have a rule topic to score against;
-    'unlabelled' rows are the items the rules call other).
+    'unlabelled' rows are the items the rules call other). Without items to learn from
+    there are no rows.
     """
-    docs = _docs(gold)
+    # read by the indexer, the weights and the model in turn, so it is written once
+    path = new_run_dir(gold.sparkSession, "classifier_documents")
+    _docs(gold).select("content_type", "id", "title", "topic", "doc").write.parquet(path)
+    docs = gold.sparkSession.read.parquet(path)
     labelled = docs.where(F.col("topic") != text.DEFAULT_TOPIC)
     # the split depends only on each item's key, not on row order or partitioning
     split = F.when(
@@ -59,6 +67,8 @@ def train_and_predict(gold: DataFrame) -> DataFrame:
     ).otherwise(F.lit("train"))
     labelled = labelled.withColumn("split", split)
     train = labelled.where(F.col("split") == "train")
+    if train.isEmpty():
+        return gold.sparkSession.createDataFrame([], PREDICTIONS)
     indexer = StringIndexer(inputCol="topic", outputCol="label").fit(train)
     model = _pipeline().fit(indexer.transform(train))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=indexer.labels)

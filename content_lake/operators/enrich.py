@@ -37,8 +37,8 @@ def publish_time_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich(current: DataFrame) -> DataFrame:
-    """Enrich current items (one row per item) with the gold columns."""
+def enrich(current: DataFrame, *others: str) -> DataFrame:
+    """Enrich current items (one row per item) with the gold columns; columns named in ``others`` stay."""
     df = text.with_keyword_list(nested_to_json(current))
     df = df.withColumns(
         {
@@ -47,7 +47,7 @@ def enrich(current: DataFrame) -> DataFrame:
         }
     )
     df = publish_time_columns(df)
-    return df.select(*[c for c in GOLD_COLUMNS if c in df.columns])
+    return df.select(*[c for c in GOLD_COLUMNS if c in df.columns], *others)
 
 
 def content_enriched(history: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def gold_tables(content: DataFrame) -> dict[str, DataFrame]:
 def refresh_silver(spark: SparkSession, bronze_day: DataFrame, silver_root: str, run_date: str) -> DataFrame:
     """Write one landing day to silver (replacing that day) and return the day read back."""
     layers.silver_refresh(bronze_day, silver_root, run_date)
-    back = layers.silver_read(spark, silver_root)
+    back = layers.silver_read(spark, silver_root, bronze_day.schema)
     return back.where(F.col("ingestion_date") == F.lit(run_date).cast("date"))
 
 
@@ -33,8 +33,9 @@ def convert_days(spark: SparkSession, bronze_root: str, silver_root: str, run_da
     if not run_dates or not all(run_dates):
         raise ValueError("run dates are required")
     days = [F.lit(day).cast("date") for day in run_dates]
-    layers.silver_write(layers.bronze_scan_all(spark, bronze_root).where(F.col("ingestion_date").isin(*days)), silver_root)
-    return layers.silver_read(spark, silver_root)
+    landed = layers.bronze_scan_all(spark, bronze_root)
+    layers.silver_write(landed.where(F.col("ingestion_date").isin(*days)), silver_root)
+    return layers.silver_read(spark, silver_root, landed.schema)
 
 
 def refresh_gold(spark: SparkSession, silver_history: DataFrame, gold_root: str) -> dict[str, int]:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import new_run_dir
+
 _ENVELOPE = T.StructType(
     [
         T.StructField("results", T.StringType()),
@@ -42,52 +44,61 @@ ARRIVAL_ORDER = ("run_date", "fetch_id", "page", "pos")
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
+    """Pages with ``results``, the JSON texts of its items, and ``_is_object`` for a body that is one JSON object."""
     env = F.from_json(
         "body", _ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
     )
-    # as the only element of an array, a body with anything before or after its object doesn't parse
-    alone = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
-    is_object = F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).startswith("{"), F.lit(False))
-    # read as text, an array and a string that holds one look the same; as a variant they don't
-    is_array = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>").isNotNull()
-    results = F.when(
-        F.col("_is_object") & is_array, F.from_json(F.col("_env.results"), T.ArrayType(T.StringType()))
+    # Followed by a text that no body contains, a body is one of exactly two elements. One with
+    # anything before or after its object doesn't parse, or ends the array early.
+    last = F.sha2("body", 256)
+    alone = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), last, F.lit('"]')), T.ArrayType(T.StringType()), _STRICT)
+    is_object = F.coalesce(
+        (F.size(alone) == 2) & (F.get(alone, F.lit(1)) == last) & F.get(alone, F.lit(0)).startswith("{"), F.lit(False)
+    )
+    # read as text, a string and the JSON that it holds look the same; as a variant they don't
+    variants = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")
+    texts = F.when(
+        F.col("_is_object") & F.col("_variants").isNotNull(), F.from_json(F.col("_env.results"), T.ArrayType(T.StringType()))
     )
+    quoted = F.zip_with("_texts", "_variants", lambda text, variant: F.when(
+        F.schema_of_variant(variant) == "STRING", F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+    ).otherwise(text))
     return (
-        pages.withColumn("_env", env)
-        .withColumn("_is_object", is_object)
-        .withColumn("results", results)
-        .drop("_env")
+        pages.withColumns({"_env": env, "_is_object": is_object, "_variants": variants})
+        .withColumn("_texts", texts)
+        .withColumn("results", quoted)
+        .drop("_env", "_variants", "_texts")
     )
 
 
-def _retry_rank() -> Column:
-    w = Window.partitionBy("fetch_id", "page").orderBy("fetched_at", "page_id")
-    return F.row_number().over(w)
-
-
-def classify_pages(pages: DataFrame) -> DataFrame:
-    """Every page with ``reason``: NULL when kept, else retry_copy, malformed or no_results.
+def retry_copies(pages: DataFrame) -> DataFrame:
+    """page_id of every retried download, as a written table.
 
     A retried download is a later copy of the same (fetch_id, page); the earliest
-    fetched_at (then the smallest page_id) is the original.
+    fetched_at (then the smallest page_id) is the original. Bodies play no part, so they are
+    never shuffled for this, and as the few ids are written, Spark knows their size when it
+    joins them with the pages.
     """
-    p = _parsed(pages).withColumn("_rank", _retry_rank())
-    reason = (
-        F.when(F.col("_rank") > 1, F.lit("retry_copy"))
-        .when(~F.col("_is_object"), F.lit("malformed"))
-        .when(F.col("results").isNull(), F.lit("no_results"))
-    )
-    return p.withColumn("reason", reason).drop("_rank", "_is_object")
+    landed = F.struct("fetched_at", "page_id")
+    original = F.min(landed).over(Window.partitionBy("fetch_id", "page"))
+    copies = pages.select("fetch_id", "page", "fetched_at", "page_id").where(F.col("page_id").isNotNull())
+    copies = copies.withColumn("_later", landed > original).where("_later").select("page_id")
+    path = new_run_dir(pages.sparkSession, "retry_copies")
+    copies.write.parquet(path)
+    return pages.sparkSession.read.schema(copies.schema).parquet(path)
 
 
 def page_quarantine(pages: DataFrame) -> DataFrame:
-    """Pages set aside from ingestion, one row per page with its reason."""
-    return (
-        classify_pages(pages.select("page_id", "fetch_id", "endpoint", "page", "fetched_at", "body"))
-        .where(F.col("reason").isNotNull())
-        .select("page_id", "fetch_id", "endpoint", "page", "reason")
+    """Pages set aside from ingestion, one row per page with its reason: retry_copy, malformed or no_results."""
+    copies = retry_copies(pages).withColumn("_copy", F.lit(True))
+    told = ("page_id", "fetch_id", "endpoint", "page")
+    reason = (
+        F.when(F.col("_copy"), F.lit("retry_copy"))
+        .when(~F.col("_is_object"), F.lit("malformed"))
+        .when(~F.col("_readable"), F.lit("no_results"))
     )
+    read = _parsed(pages.select(*told, "body")).select(*told, "_is_object", F.col("results").isNotNull().alias("_readable"))
+    return read.join(copies, "page_id", "left").select(*told, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def quarantine_write(quarantined: DataFrame, root: str) -> None:
@@ -97,7 +108,8 @@ def quarantine_write(quarantined: DataFrame, root: str) -> None:
 
 def kept_pages(pages: DataFrame) -> DataFrame:
     """Pages that ingestion reads, with their parsed ``results`` array of item JSON texts."""
-    return classify_pages(pages).where(F.col("reason").isNull()).drop("reason", "body")
+    originals = pages.join(retry_copies(pages), "page_id", "left_anti").select(*pages.columns)
+    return _parsed(originals).where(F.col("results").isNotNull()).drop("_is_object", "body")
 
 
 def unpack(pages_with_results: DataFrame) -> DataFrame:

@@ -29,5 +29,7 @@ def info_write(snapshots: DataFrame, root: str) -> None:
 
 
 def info_read(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(root)
-    return df.select(F.col("ingestion_date").cast("date"), "fetched_at", "payload")
+    """The stored documents; none if nothing was written."""
+    return spark.read.schema("ingestion_date date, fetched_at timestamp, payload string").parquet(root).select(
+        "ingestion_date", "fetched_at", "payload"
+    )

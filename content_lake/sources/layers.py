@@ -120,9 +120,9 @@ def silver_refresh(day_rows: DataFrame, root: str, run_date: str) -> None:
     silver_write(day_rows.where(F.col("ingestion_date") == F.lit(run_date).cast("date")), root)
 
 
-def silver_read(spark: SparkSession, root: str) -> DataFrame:
-    """Silver as written (partition columns recovered from the folders)."""
-    return spark.read.parquet(root).withColumn("ingestion_date", F.col("ingestion_date").cast("date"))
+def silver_read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Silver as written, with the columns of ``schema``; no rows if nothing was written."""
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
 def silver_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def start_silver_append(stream: DataFrame, silver_root: str, checkpoint: str, av
 def silver_row_counts(spark: SparkSession, silver_root: str) -> DataFrame:
     """Rows per (endpoint, ingestion_date) of what the sink committed."""
     return (
-        spark.read.parquet(silver_root)
-        .groupBy(F.col("endpoint").cast("string").alias("endpoint"), F.col("ingestion_date").cast("date").alias("ingestion_date"))
+        spark.read.schema("endpoint string, ingestion_date date").parquet(silver_root)
+        .groupBy(*PARTITIONS)
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -20,6 +20,9 @@ BODIES = {
     ' {"results":[]}\n': None,
     '{"results":[]}{"a":1}': "malformed",
     '{"results":[]} junk}': "malformed",
+    '{"results":[{"id":1}]}] junk': "malformed",
+    '{"results":[]}] [': "malformed",
+    '{"results":["a\\"b", "{}"]}': None,
     '{"results":[]},{"results":[]}': "malformed",
     "{'results':[]}": "malformed",
     '{"results":[NaN]}': "malformed",
@@ -42,7 +45,22 @@ def test_page_reading_is_strict(spark):
     pages = pages_of(spark, BODIES)
     got = {r["page_id"]: r["reason"] for r in feed.page_quarantine(pages).collect()}
     assert got == {i: reason for i, reason in enumerate(BODIES.values()) if reason}
-    assert [r["item"] for r in feed.page_unpack(pages).collect()] == ['{"id":1}']
+    assert [r["item"] for r in feed.page_unpack(pages).collect()] == ['{"id":1}', '"a\\"b"', '"{}"']
+
+
+def test_bodies_are_not_shuffled_to_find_retries(spark):
+    pages = pages_of(spark, [*BODIES] * 3)
+    plan = feed.kept_pages(pages)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and ("body" in line or "results" in line)]
+
+
+def test_empty_tables_give_no_rows(spark, small_dir):
+    folder = new_run_dir(spark, "test-empty")
+    for name in ("content_items", "info_snapshots"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.info_snapshot, jobs.silver_write, jobs.bronze_silver_reconcile, jobs.silver_append_stream, jobs.learned_topic_classifier):
+        assert job(spark, folder).count() == 0
+    assert jobs.silver_refresh(spark, small_dir, "1999-01-01").count() == 0
 
 
 def test_quarantine_job_writes_a_side_table(spark):
