@@ -17,8 +17,8 @@ from .functions import text
 from .functions.jsontext import array_json
 from .functions.jsontext import nested_to_json as serialise_nested
 from .functions.timeparse import date_key as date_key_of
-from .operators import analytics, audit, classifier, conform, enrich, history, ingest, sketches, stability, trends, warehouse
-from .plans import end_to_end, extract, load, refresh, replay
+from .operators import analytics, audit, classifier, conform, enrich, history, ingest, rhythm, sketches, stability, trends, warehouse
+from .plans import end_to_end, extract, incremental, load, refresh, replay
 from .session import new_run_dir
 from .sources import feed, info, layers
 from .sources.tables import CONTENT_COLUMNS as LANDED_COLUMNS
@@ -140,6 +140,22 @@ def source_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.source_topic_mix(_gold(spark, data_dir))
 
 
+def distinctive_keywords_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.distinctive_keywords_monthly(enrich.publish_time_columns(_current(spark, data_dir)))
+
+
+def topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rhythm.topic_bursts(trends_daily(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rhythm.unusual_days(trends_daily(spark, data_dir))
+
+
+def publishing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rhythm.publishing_gaps(enrich.publish_time_columns(_current(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- text steps
 
 def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +478,13 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.gold_read(spark, _gold_root(spark, data_dir, "gold_refresh"))
 
 
+def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing day applied to gold that starts empty; reports what each day changed."""
+    root = new_run_dir(spark, "incremental_gold")
+    incremental.apply_days(spark, _content(spark, data_dir), root)
+    return incremental.day_report(spark, _content(spark, data_dir), root)
+
+
 def gold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.gold_scan(spark, _gold_root(spark, data_dir, "gold_scan"))
 
@@ -535,6 +558,10 @@ def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_trend_restatement(_content(spark, data_dir))
 
 
+def topic_when_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.topic_when_fetched(_items(spark, data_dir), _content(spark, data_dir))
+
+
 def lost_update_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost keys of the ingest state; the corrected state is stored in the run's folder."""
     root = new_run_dir(spark, "lost_update_recovery")
@@ -617,6 +644,10 @@ def approx_distinct_items_monthly(spark: SparkSession, data_dir: str) -> DataFra
     return sketches.approx_distinct_items_monthly(_content(spark, data_dir))
 
 
+def source_activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.source_activity_cube(_content(spark, data_dir))
+
+
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_keywords(_current(spark, data_dir))
 

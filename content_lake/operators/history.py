@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from ..functions import text
 from ..functions.timeparse import try_iso_instant
+from ..sources import feed
 from .conform import ITEM_KEY, content_type_tag
 from .enrich import publish_time_columns
 
+BUCKET_DAYS = 16
+
+
 def _by_day() -> WindowSpec:
     return Window.partitionBy(*ITEM_KEY).orderBy("landed")
 
@@ -31,7 +35,7 @@ def versions_by_day(content: DataFrame) -> DataFrame:
     )
     days = content_type_tag(content).groupBy(*ITEM_KEY, F.col("ingestion_date").alias("landed")).agg(F.max(rank).alias("best"))
     current = days.withColumn("best", F.max("best").over(_by_day().rowsBetween(Window.unboundedPreceding, 0)))
-    columns = current.select(*ITEM_KEY, "landed", "best.title", "best.summary", "best.news_site", "best.published_at")
+    columns = current.select(*ITEM_KEY, "landed", "best.ingestion_date", "best.title", "best.summary", "best.news_site", "best.published_at")
     return publish_time_columns(columns).withColumn("topic", text.topic(F.col("title")))
 
 
@@ -94,3 +98,27 @@ def monthly_trend_restatement(content: DataFrame) -> DataFrame:
         .where("items_at_close > 0 or items_now > 0")
         .withColumn("change", F.col("items_now") - F.col("items_at_close"))
     )
+
+
+def topic_when_fetched(items: DataFrame, content: DataFrame) -> DataFrame:
+    """Topic that the lake held for each fetched item on its run day, beside that of its fetched title.
+
+    A version is current from its landing day to the item's next one. That time is filed under
+    every BUCKET_DAYS it touches, so a fetch meets only the versions around its own day.
+    """
+    bucket = lambda day: F.floor(F.unix_date(day) / BUCKET_DAYS)
+    last = items.agg(F.max("run_date")).first()[0]
+    until = F.coalesce(F.lead("landed").over(_by_day()), F.date_add(F.greatest(F.lit(last).cast("date"), "landed"), 1))
+    versions = versions_by_day(content).withColumn("until", until).select(
+        F.col("content_type").alias("endpoint"), F.col("id").alias("item_id"), "landed", "until", F.col("ingestion_date").alias("landed_date"), "topic",
+        F.explode(F.sequence(bucket(F.col("landed")), bucket(F.date_sub("until", 1)))).alias("bucket"),
+    )
+    fetched = items.select(
+        "fetch_id", "page", "pos", "endpoint", "item_id", "run_date", text.topic(feed.item_fields(F.col("item"))["title"]).alias("fetched_topic"),
+        bucket(F.col("run_date")).alias("bucket"),
+    ).alias("f")
+    current = [F.col(f"f.{c}") == F.col(f"v.{c}") for c in ("endpoint", "item_id", "bucket")]
+    current += [F.col("run_date") >= F.col("landed"), F.col("run_date") < F.col("until")]
+    return fetched.join(versions.alias("v"), current, "left").select(
+        "fetch_id", "page", "pos", "f.endpoint", "f.item_id", "run_date", "landed_date", "topic", "fetched_topic"
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparse import month_text, try_iso_instant, utc_date
 from ..functions import text
+from .enrich import publish_time_columns
 
 # Binary logarithm of a full sketch's registers: a standard error of about 0.7%.
 # A sketch of few items is a short list of their hashes, so small groups stay small.
@@ -42,3 +43,18 @@ def approx_top_keywords(current: DataFrame, n: int = 100) -> DataFrame:
         .agg(F.sum("c.cnt").cast("double").alias("est_count"))
     )
     return totals.orderBy(F.desc("est_count"), "token").limit(n)
+
+
+def source_activity_cube(content: DataFrame) -> DataFrame:
+    """Approximate distinct items for every mix of month, site, content type and topic, with all subtotals.
+
+    Each mix of all four is sketched once; subtotals merge these sketches instead of reading
+    the rows again. ``grouped_by`` names the columns of a row's mix, which tells a subtotal from
+    a missing value. """
+    mixed = ("published_month_str", "news_site", "content_type", "topic")
+    rows = publish_time_columns(content).withColumns({"content_type": F.col("endpoint"), "topic": text.topic(F.col("title"))})
+    cells = rows.groupBy(*mixed).agg(F.hll_sketch_agg(F.concat_ws(" ", "endpoint", "id"), SKETCH_SIZE).alias("sketch"))
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in mixed])
+    return cells.cube(*mixed).agg(
+        named.alias("grouped_by"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_items")
+    ).select("grouped_by", *mixed, "distinct_items")

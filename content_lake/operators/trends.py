@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeparse import month_text
+from .enrich import token_counts
 
 
 def trends_daily(gold: DataFrame) -> DataFrame:
@@ -155,3 +156,23 @@ def stale_trend_facts(facts: DataFrame, dim_topic: DataFrame, daily: DataFrame)
     ).dropna()
     named = facts.join(dim_topic.select("topic_key", "topic_name"), "topic_key", "left")
     return named.join(current, ["date_key", "topic_name"], "left_anti").select("date_key", "topic_key", "topic_name", "items_count")
+
+
+def distinctive_keywords_monthly(current: DataFrame, least: float = 6.63) -> DataFrame:
+    """Keywords used significantly more often in a month than in all others.
+
+    ``current`` has title, summary and published_month_str. ``score`` is twice the log-likelihood
+    ratio of a token's share in the month against the other months; ``least`` is its 1% level.
+    """
+    counts = token_counts(current.where("published_month_str is not null"), ("published_month_str",))
+    a = counts.groupBy("published_month_str", "token").agg(F.sum("cnt").alias("a"))
+    tokens = a.groupBy("token").agg(F.sum("a").alias("everywhere"))
+    months = a.groupBy("published_month_str").agg(F.sum("a").alias("c"))
+    months = months.withColumn("total", F.sum("c").over(Window.partitionBy(F.lit(0))))  # one row per month
+    told = a.join(tokens, "token").join(months, "published_month_str").withColumn("b", F.col("everywhere") - F.col("a")).withColumn("d", F.col("total") - F.col("c"))
+    x, y = (F.col(side).cast("double") * F.col("everywhere") / F.col("total") for side in ("c", "d"))
+    elsewhere = F.when(F.col("b") > 0, F.col("b") * F.ln(F.col("b") / y)).otherwise(0.0)
+    scored = told.where("d > 0").withColumn("score", 2 * (F.col("a") * F.ln(F.col("a") / x) + elsewhere))
+    return scored.where((F.col("a") * F.col("d") > F.col("b") * F.col("c")) & (F.col("score") >= least)).select(
+        "published_month_str", "token", F.col("a").alias("occurrences"), F.col("b").alias("elsewhere"), "score"
+    )
