@@ -19,7 +19,7 @@ PHRASE_SCORE = 0.5
 
 # Words are matched on text in which every word is lower-case and set apart by one blank
 KEEP = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-LICENCE = r"licen[cs]e"
+LICENCE = r"licen[cs]ed?"
 
 # Licence families: label, pattern of the name, keywords of which a text must hold one, versions (empty: unversioned)
 FAMILIES = [
@@ -57,10 +57,14 @@ FAMILIES = [
     ("public-domain", r"(?:dedicated to|released into|placed in) the public domain", "public domain", ()),
     ("proprietary", r"(?:proprietary and confidential|unauthori[sz]ed copying of this file)", "proprietary|unauthori", ()),
 ]
+# Names that also mean other things: without a licensing verb they must say that they are licences
+STATED = {
+    "apache": rf"apache(?: software)? {LICENCE}", "mpl": rf"(?:mpl|mozilla public) {LICENCE}", "epl": rf"(?:epl|eclipse public) {LICENCE}",
+}
 # How a licence is stated, from the most to the least binding: prefix, priority, score
 FORMS = [
     (r"spdx licen[cs]e identifier ", 3, 1.0),
-    (r"(?:licen[cs]ed|released|distributed|available|published) (?:under|by) (?:the )?(?:terms of )?(?:the )?", 2, 0.95),
+    (r"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?", 2, 0.95),
     (r"", 1, 0.8),
 ]
 # SPDX identifiers that differ from the names above
@@ -80,6 +84,8 @@ NOTICES = [
     ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use"),
     ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "will the authors be held liable"),
+    ("apache-2.0", "apache(?: version)? 2 0", "apache"),
+    ("mpl-2.0", "mpl(?: version)? 2 0", "mpl"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
     *[(f"{label}-{v}", f"gnu {name}{PUBLISHED} {v}(?: 0)?", "as published by the free software") for label, name, versions in GNU for v in versions],
 ]
@@ -118,7 +124,8 @@ def signatures() -> list[Signature]:
             for version in (*versions, None):
                 end = "" if version is None else rf"(?: {LICENCE})?(?: version| v)? ?v?{version.removesuffix(' 0')}(?: 0)?"
                 full = label if version is None else f"{label}-{version.replace(' ', '.')}"
-                pattern = re.compile(rf"(?<= ){prefix}{name}{end}(?= )".encode())
+                stated = name if prefix else STATED.get(label, name)
+                pattern = re.compile(rf"(?<= ){prefix}{stated}{end}(?= )".encode())
                 rules.append(Signature(full, pattern, tuple(keywords.encode().split(b"|")), 2 * priority + (version is not None), score))
     return sorted(rules, key=lambda r: -r.priority)
 

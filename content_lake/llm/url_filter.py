@@ -28,8 +28,17 @@ RULES = (
     Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
     Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"),
 )
-# Names of sites that are blocked on any domain, with all their subdomains
-BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+# Words in host names: one of the first kind betrays gambling, pornography, drugs, malware or
+# spam; words of the second kind are harmless alone and only tell in company
+STRONG_WORDS = (
+    "casino poker roulette jackpot sportsbook porn porno xxx sex hentai escort escorts viagra cialis "
+    "warez keygen malware phishing spam doorway adserver doubleclick popunder clickbait"
+).split()
+WEAK_WORDS = (
+    "ad ads adult adults affiliate bet bets betting bonus buy cam cams cash cheap click clicks coupon crack date dating deal deals "
+    "diet discount download drugs earn farm free hot hookup loan loans lucky meds money nude odds offer offers online payday pharmacy "
+    "pill pills pixel popup prize promo replica slim slots stats stream survey torrent torrents track tracker tracking traffic win winner x"
+).split()
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,9 +48,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase), part(2)
 
 
+def suspect(host: Column) -> Column:
+    """Whether a host's name has a strong word or two different weak ones."""
+    words = F.array_distinct(F.split(host, "[^a-z]+"))
+    held = lambda known: F.size(F.array_intersect(words, F.array(*map(F.lit, known))))
+    return (held(STRONG_WORDS) > 0) | (held(WEAK_WORDS) > 1)
+
+
 def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """Struct of rule and verdict of the longest rule that fits; null if none does."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
@@ -135,17 +151,23 @@ def cascade(universe: DataFrame, most_bytes: int = MOST_FILTER_BYTES) -> list[Le
     return levels
 
 
-def judged(pages: DataFrame, sites: tuple[str, ...] = BLOCKED_SITES, rules: tuple[Rule, ...] = RULES, most_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
+def judged(pages: DataFrame, block_list: DataFrame | None = None, rules: tuple[Rule, ...] = RULES, most_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
     """page_id, host, path, the rule that decides (or null) and the verdict, per row of ``pages``.
 
-    URLs without a rule are blocked if their host belongs to a blocked site. Which hosts do
-    is settled once per distinct host, and a cascade over all hosts of ``pages`` carries the
-    answer to every page without a join. A list too large for that is joined by host.
+    URLs without a rule are blocked if their host is listed: in column ``host`` of
+    ``block_list``, or without one by the words of its name. That is settled once per
+    distinct host, and a cascade over all hosts of ``pages`` carries the answer to every page
+    without a join. A list too large for that is joined by host.
     """
     host, path = host_and_path(F.col("url"))
     parted = pages.select("page_id", host.alias("host"), path.alias("path"))
-    blocked = F.arrays_overlap(F.split("key", r"\."), F.array(*[F.lit(s) for s in sites]))
-    universe = written(parted.select(F.col("host").alias("key")).distinct().withColumn("listed", blocked), "url_hosts")
+    hosts = parted.select(F.col("host").alias("key")).distinct()
+    if block_list is None:
+        hosts = hosts.withColumn("listed", suspect(F.col("key")))
+    else:
+        listed = block_list.select(F.lower("host").alias("key"), F.lit(True).alias("listed")).distinct()
+        hosts = hosts.join(listed, "key", "left").fillna(False, ["listed"])
+    universe = written(hosts, "url_hosts")
     levels = cascade(universe, most_bytes)
     if levels is None:
         known = parted.join(universe.withColumnRenamed("key", "host"), "host")

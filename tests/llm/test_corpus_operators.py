@@ -12,6 +12,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from content_lake.llm import (
@@ -150,8 +151,6 @@ def test_quality_counts_match_brute_force(documents, rows):
 def test_binomial_tail_is_exact(spark):
     from math import comb
 
-    from pyspark.sql import functions as F
-
     cases = [(0, 50), (3, 400), (7, 1000), (30, 1000)]
     got = spark.createDataFrame(cases, "k long, n long").withColumn("p", quality.binomial_tail(F.col("k"), F.col("n"), 0.02)).collect()
     for r in got:
@@ -216,6 +215,36 @@ def test_real_licence_notices(text, label):
     assert licenses.scan(text, rules) == licenses.scan(text, [r._replace(keywords=(b"",)) for r in rules])
 
 
+@pytest.mark.parametrize("text, label", [
+    ("The Apache helicopter landed", ""), ("Arsenal won the EPL title after a 2-0 win", ""), ("the MPL in physics", ""), ("EPL 1-0", ""),
+    ("We ran Apache Spark on ten machines, released by Apache", ""), ("MIT licensed", "mit"), ("It is released under Apache", "apache"),
+    ("Apache licensed code", "apache"), ("MPL 2.0", "mpl-2.0"), ("under the Eclipse Public License 2.0", "epl-2.0"), ("a student at MIT", ""),
+])
+def test_names_alone_are_no_licence(text, label):
+    assert licenses.scan(text, licenses.signatures())[5] == label
+
+
+def test_licences_of_a_table(spark, documents, rows, nothing):
+    # made-up notices between the plain texts of the other tests
+    table = documents.unionByName(spark.createDataFrame([(900, "x " * 300_000 + "MIT licensed", None, None, None)], DOCUMENT)).withColumn("labels", F.lit("own"))
+    got = {r["doc_id"]: r for r in licenses.scanned(table).collect()}
+    for doc_id, text, *_ in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        assert got[doc_id]["n_words"] == len(words) and got[doc_id]["n_base"] == 0 and got[doc_id]["labels"] == ""
+    assert (got[900]["n_words"], got[900]["labels"]) == (300_002, "mit")
+    assert licenses.scanned(nothing).count() == 0
+
+
+def test_held_out_documents_are_never_learned_from(spark):
+    # made-up texts: documents held out call English German, which must not be believed
+    held = [zlib.crc32(str(i).encode()) % 3 == 1 for i in range(240)]
+    texts = [" ".join(random.Random(i).choices(WORDS["en" if i % 2 else "de"], k=50)) for i in range(240)]
+    lang = ["en" if (i % 2 == 1) != held[i] else "de" for i in range(240)]
+    folder = folder_with(spark, documents=spark.createDataFrame([(i, texts[i], lang[i], "s", 1) for i in range(240)], DOCUMENT))
+    got = language_id.document_languages(spark, folder).collect()
+    assert all(r["held_out"] == held[r["doc_id"]] and r["lang_pred"] == ("en" if r["doc_id"] % 2 else "de") for r in got)
+
+
 def test_licence_keywords_never_hide_a_match():
     rules = licenses.signatures()
     unfiltered = [r._replace(keywords=(b"",)) for r in rules]
@@ -288,11 +317,20 @@ def test_url_verdicts(spark):
     assert got[1] == ("h1.example.com", "/de/1", "com/de/", "block") and got[3][2:] == ("com/fr/", "allow")
     assert got[500] == got[501] == ("", "", None, "allow") and got[502][2:] == ("example.org/en/1", "block")
     assert url_filter.judged(pages.limit(0)).count() == 0
+    listed = spark.createDataFrame([("H1.example.com",), ("h1.example.com",), ("elsewhere.org",)], "host string")
+    named = {r["page_id"]: r["verdict"] for r in url_filter.judged(pages, listed, rules=()).collect()}
+    assert {i for i, v in named.items() if v == "block"} == {i for i in range(120) if i % 4 and i % 11 == 1}
 
 
-def test_filter_levels_are_exact_for_their_universe(spark):
-    from pyspark.sql import functions as F
+def test_host_names_tell_by_their_words(spark):
+    # made-up host names
+    hosts = {"best-casino.example.org": True, "free-bets.example.net": True, "adult-education.example.org": False, "windows.example.org": False,
+             "online.example.com": False, "cheap.pills.example.com": True, "": False, "track-and-field.example.org": False}
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r["host"]: r["s"] for r in table.select("host", url_filter.suspect(F.col("host")).alias("s")).collect()} == hosts
+
 
+def test_filter_levels_are_exact_for_their_universe(spark):
     keys = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     levels = url_filter.cascade(keys)
     assert len(levels) > 1
