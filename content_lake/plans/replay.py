@@ -4,8 +4,8 @@ Replaying day d rebuilds gold from the rows landed up to d and upserts its daily
 trend counts, so a (date_key, topic) pair ends with its count on the last day it
 appeared in gold. An item's current version changes only on a day that lands a row
 which outranks it, so one pass over the history gives every day's moves: how many
-items entered and left each pair. ``replay_days`` then loads the days in order from
-these moves, a table bounded by the calendar, and publishes each day by itself.
+items entered and left each pair. ``replay_days`` turns these moves, a table bounded by
+the calendar, into one load per day and lists the loads in order.
 ``replay_trend_facts`` states only the outcome, without the days between.
 """
 
@@ -18,10 +18,10 @@ from ..functions import text
 from ..functions.timeparse import date_key, try_iso_instant
 from ..operators.conform import ITEM_KEY, content_type_tag
 from ..operators.enrich import publish_time_columns
-from ..session import new_run_dir
 from ..sources import versioned
 
 TREND_FACTS = "trend_facts"
+BEFORE = 0  # load that holds the facts from before the first day
 
 
 def _rank(df: DataFrame) -> DataFrame:
@@ -99,42 +99,30 @@ def _stored_facts(trends: DataFrame, dim_topic: DataFrame) -> DataFrame:
     return trends.join(names, "topic_key", "left").select("date_key", "topic_name", "items_count")
 
 
-def _after_day(facts: DataFrame, moves: DataFrame) -> DataFrame:
-    """Trend facts after one more day: pairs in gold take their count there, others keep theirs."""
-    both = facts.unionByName(moves.select(
-        "date_key", "topic_name", F.lit(None).cast("bigint").alias("items_count"), F.col("change").alias("in_gold")
-    ))
-    # one row per calendar day and topic: small enough for one task and one file
-    pairs = both.coalesce(1).groupBy("date_key", "topic_name").agg(
-        F.max("items_count").alias("items_count"), F.sum("in_gold").alias("in_gold")
-    )
-    count = F.when(F.col("in_gold") > 0, F.col("in_gold")).otherwise(F.col("items_count"))
-    return pairs.withColumn("items_count", count)
-
-
 def replay_days(spark: SparkSession, history: DataFrame, trends: DataFrame, dim_topic: DataFrame, root: str) -> DataFrame:
-    """Load the landing days in order, each published whole under ``root``; returns the last day's trend facts.
+    """Load the landing days in order below ``root``; returns the trend facts after the last one.
 
-    A load's id is its day (yyyyMMdd). A run that finds published days goes on
-    with the first day after them, so a stopped replay loses at most the day it was in.
+    A load's id is its day (yyyyMMdd), and its folder holds the pairs that the day gave
+    another count. All missing days are worked out in one pass and listed once they are all
+    written, in order, so a stopped replay goes on with the first day that is not listed.
     """
-    moves_path = new_run_dir(spark, "replay_moves")
-    daily_moves(history).repartition(1).write.parquet(moves_path)  # bounded by the calendar, read once a day
-    moves = spark.read.parquet(moves_path)
-    days = sorted(r[0] for r in history.select("ingestion_date").distinct().collect() if r[0] is not None)
     done = versioned.current_load(spark, root)
+    path = f"{root}/{TREND_FACTS}"
+    upto = Window.partitionBy("date_key", "topic_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counts = daily_moves(history).withColumn("items_count", F.sum("change").over(upto)).where("items_count > 0")
+    loads = counts.select(date_key(F.col("day")).alias("load"), "date_key", "topic_name", "items_count")
+    days = history.where("ingestion_date is not null").select(date_key(F.col("ingestion_date")).alias("load_id")).distinct()
     if done is None:
-        facts = _stored_facts(trends, dim_topic).withColumn("in_gold", F.lit(0).cast("bigint"))
+        loads = loads.unionByName(_stored_facts(trends, dim_topic).withColumn("load", F.lit(BEFORE).cast("bigint")))
     else:
-        facts = versioned.read_current(spark, root, TREND_FACTS)
-    for day in days:
-        load_id = int(f"{day:%Y%m%d}")
-        if done is None or load_id > done:
-            facts = versioned.write_table(
-                spark, root, TREND_FACTS, load_id, _after_day(facts, moves.where(F.col("day") == F.lit(day)))
-            )
-            versioned.commit(spark, root, load_id, note="day replay")
-    return facts.select("date_key", "topic_name", "items_count")
+        loads, days = loads.where(F.col("load") > done), days.where(F.col("load_id") > done)
+    # one row per calendar day, topic and landing day at most: small enough for one task
+    loads.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
+    versioned.commit_all(spark, root, sorted(r[0] for r in days.collect()), note="day replay")
+    newest = versioned.current_load(spark, root) or BEFORE
+    schema = "date_key bigint, topic_name string, items_count bigint, load bigint"
+    listed = spark.read.schema(schema).parquet(path).where(F.col("load") <= newest)
+    return listed.groupBy("date_key", "topic_name").agg(F.max_by("items_count", "load").alias("items_count"))
 
 
 def replay_trend_facts(history: DataFrame, trends: DataFrame, dim_topic: DataFrame) -> DataFrame:

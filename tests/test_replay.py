@@ -80,21 +80,22 @@ def test_days_load_in_order_and_resume_after_a_stop(spark, tmp_path, monkeypatch
     topics = spark.createDataFrame([(1, "launch"), (2, "science")], "topic_key bigint, topic_name string")
     stored = spark.createDataFrame([(20260101, 1, 40), (20251231, 2, 7)],
                                    "date_key bigint, topic_key bigint, items_count bigint")
-    root, write, written = str(tmp_path / "replay"), replay.versioned.write_table, []
+    root, list_loads = str(tmp_path / "replay"), replay.versioned.commit_all
+    two_days = replay.replay_days(spark, content.where("ingestion_date <= '2026-01-02'"), stored, topics, root)
+    assert sorted(map(tuple, two_days.collect())) == [(20251231, "science", 7), (20260101, "launch", 1), (20260101, "science", 1)]
+    files = set(spark.read.parquet(f"{root}/trend_facts").inputFiles())
 
-    def stopping(spark, root, name, load_id, df):
-        out = write(spark, root, name, load_id, df)
-        written.append(load_id)
-        if written == [20260101, 20260102, 20260103]:  # stopped before the third day is published
-            raise InterruptedError
-        return out
+    def stopped(*_, **__):
+        raise InterruptedError
 
-    monkeypatch.setattr(replay.versioned, "write_table", stopping)
+    monkeypatch.setattr(replay.versioned, "commit_all", stopped)  # stopped before the other days are listed
     with pytest.raises(InterruptedError):
         replay.replay_days(spark, content, stored, topics, root)
     assert replay.versioned.current_load(spark, root) == 20260102
+    monkeypatch.setattr(replay.versioned, "commit_all", list_loads)
     got = replay.replay_days(spark, content, stored, topics, root)
-    assert written[3:] == [20260103, 20260104]
+    assert replay.versioned.current_load(spark, root) == 20260104
+    assert files < set(spark.read.parquet(f"{root}/trend_facts").inputFiles())  # finished days stay as they were written
     rows = sorted(map(tuple, got.collect()))
     assert rows == [(20251231, "science", 7), (20260101, "launch", 1), (20260101, "science", 1), (20260102, "science", 1)]
     assert rows == sorted(map(tuple, replay.replay_trend_facts(content, stored, topics).collect()))
