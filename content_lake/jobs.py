@@ -537,6 +537,13 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nothing_new_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return end_to_end.run_with_nothing_new(
+        spark, _pages(spark, data_dir), _state(spark, data_dir), _content(spark, data_dir), _warehouse(spark, data_dir),
+        new_run_dir(spark, "nothing_new_run"),
+    )
+
+
 def daily_replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.replay_days(
         spark, _content(spark, data_dir), _wh(spark, data_dir, "fact_trends_daily"), _wh(spark, data_dir, "dim_topic"),

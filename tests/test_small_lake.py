@@ -164,3 +164,9 @@ def test_one_bronze_day_is_read_from_its_json_lines(spark, tmp_path):
 def test_classifier_never_sees_the_words_that_set_the_topic(spark):
     df = spark.createDataFrame([("NASA Rockets reach the Red planet",)], "doc string")
     assert df.select(classifier.without_rule_words(df["doc"])).first()[0].split() == ["reach", "the", "red", "planet"]
+
+
+def test_run_with_nothing_new_changes_nothing(spark, lake):
+    got = {r["table_name"]: tuple(r)[1:] for r in jobs.nothing_new_run(spark, lake).collect()}
+    assert len(got) == 13 and got["bronze"] == (0, 0, 0) and got["silver"] == (4, 4, 0) and got["ingest_state"] == (3, 3, 0)
+    assert all(before == after and not changed for before, after, changed in got.values())
