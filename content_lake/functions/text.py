@@ -124,9 +124,18 @@ def with_keyword_list(df: DataFrame, title: str = "title", summary: str = "summa
     return df.withColumn(out, F.when(F.size(F.col(tmp)) > 0, kw)).drop(tmp)
 
 
-def topic(title: Column) -> Column:
-    """Topic of the first rule of which a word occurs anywhere in the title, whatever its case; else other."""
-    named = [F.when(F.lower(title).rlike("|".join(words)), name) for name, words in TOPIC_RULES]
+def whole_word(word: str) -> str:
+    """Pattern of a word that touches no other letter, digit or underscore."""
+    return rf"(?<![\p{{L}}\p{{N}}_]){word}(?![\p{{L}}\p{{N}}_])"
+
+
+def topic(title: Column, whole_words: bool = False) -> Column:
+    """Topic of the first rule of which a word occurs in the title, whatever its case; else other.
+
+    Words count inside longer ones too, as in relaunched, unless ``whole_words`` is set.
+    """
+    pattern = whole_word if whole_words else str
+    named = [F.when(F.lower(title).rlike("|".join(map(pattern, words))), name) for name, words in TOPIC_RULES]
     return F.coalesce(*named, F.lit(DEFAULT_TOPIC))
 
 

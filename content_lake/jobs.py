@@ -1,7 +1,7 @@
 """Jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds one Parquet dataset per table (``<name>.parquet``):
-``feed_pages``, ``content_items``, ``ingest_state``, ``info_snapshots`` and the
+``feed_pages``, ``full_crawls``, ``content_items``, ``ingest_state``, ``info_snapshots`` and the
 previous warehouse load (``wh_dim_date``, ``wh_dim_source``, ``wh_dim_topic``,
 ``wh_fact_content``, ``wh_fact_trends_daily``). Jobs that write (bronze,
 silver, gold, warehouse, streams) write below the session's checkpoint folder
@@ -17,9 +17,12 @@ from .functions import text
 from .functions.jsontext import array_json
 from .functions.jsontext import nested_to_json as serialise_nested
 from .functions.timeparse import date_key as date_key_of
-from .operators import analytics, audit, classifier, conform, enrich, history, ingest, rhythm, sketches, stability, trends, warehouse
-from .plans import end_to_end, extract, incremental, load, refresh, replay
-from .session import new_run_dir
+from .operators import (
+    analytics, audit, classifier, conform, crawls, enrich, entity_links, history, ingest, keyword_sets as frequent_sets, rhythm, sites,
+    sketches, stability, trends, warehouse,
+)
+from .plans import end_to_end, extract, incremental, load, merge_sources, refresh, replay
+from .session import new_run_dir, written
 from .sources import feed, info, layers
 from .sources.tables import CONTENT_COLUMNS as LANDED_COLUMNS
 from .sources.tables import read_table, table_path
@@ -156,6 +159,21 @@ def publishing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rhythm.publishing_gaps(enrich.publish_time_columns(_current(spark, data_dir)))
 
 
+def keyword_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    lists = _gold(spark, data_dir).where("keyword_list is not null").select("keyword_list")
+    return frequent_sets.keyword_sets(written(lists, "keyword_lists"))
+
+
+def entity_rank_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold = _gold(spark, data_dir).select("published_month_str", "entities")
+    return entity_links.entity_rank_monthly(written(gold, "month_entities"))
+
+
+def story_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold = _gold(spark, data_dir).select("content_type", "id", "news_site", "published_at_ts", "published_date", "entities")
+    return entity_links.story_coverage(written(gold, "story_items"))
+
+
 # ---------------------------------------------------------------- text steps
 
 def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,6 +532,12 @@ def reload_key_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.compare_fact_loads(first["fact_content"], second["fact_content"])
 
 
+def merge_source_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded warehouse with one source per site, published anew; reports what became of each source."""
+    loaded = _load(spark, data_dir, "merge_source_variants")
+    return merge_sources.merge_sources(spark, loaded, new_run_dir(spark, "merged_warehouse"))
+
+
 def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "extract_incremental")
     return extract.run_extraction(
@@ -583,6 +607,25 @@ def site_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.site_registry_check(read_table(spark, data_dir, "info_snapshots"), current)
 
 
+def site_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = sites.site_names(_current(spark, data_dir), _wh(spark, data_dir, "dim_source"))
+    return sites.site_name_matches(written(names, "site_names"))
+
+
+def topic_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.topic_rule_audit(_current(spark, data_dir))
+
+
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawls.pages_to_refetch(written(crawls.stored_pages(_pages(spark, data_dir)), "stored_pages"))
+
+
+def full_crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_table(spark, data_dir, "full_crawls")
+    items = written(crawls.crawled_items(pages), "crawled_items")
+    return crawls.full_crawl_changes(written(crawls.complete_crawls(pages, items), "complete_crawls"), items)
+
+
 def provider_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     current = enrich.publish_time_columns(_current(spark, data_dir).select("content_type", "id", "published_at"))
     return audit.provider_coverage_monthly(_content(spark, data_dir), current)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import text
 from .conform import ITEM_KEY, content_type_tag
 from .ingest import KEY, rebuild_state
 
@@ -132,3 +133,25 @@ def feed_schema_drift(types: DataFrame) -> DataFrame:
         "endpoint", "run_date", "member", F.lit("missing").alias("json_type"), (F.col("items") - F.coalesce("having", F.lit(0))).alias("items")
     )
     return found.select(*missing.columns).unionByName(missing.where("items > 0"))
+
+
+def topic_rule_audit(current: DataFrame) -> DataFrame:
+    """For each word of the topic rules, the items whose title it hits, and hits inside longer words only.
+
+    ``moved`` counts the latter items whose topic would be another one if the rules matched
+    whole words. All words are counted in one pass, and a word without hits keeps its row.
+    """
+    title = F.lower("title")
+    read = current.where("title is not null").select(
+        title.alias("title"), (text.topic(F.col("title")) != text.topic(F.col("title"), whole_words=True)).alias("moves")
+    )
+    counts = []
+    for topic, words in text.TOPIC_RULES:
+        for word in words:
+            hit = F.contains("title", F.lit(word))
+            inside = hit & ~F.col("title").rlike(text.whole_word(word))
+            counts.append(F.struct(
+                F.lit(word).alias("word"), F.lit(topic).alias("topic"), F.count_if(hit).alias("items"),
+                F.count_if(inside).alias("inside_only"), F.count_if(inside & F.col("moves")).alias("moved"),
+            ))
+    return read.agg(F.array(*counts).alias("words")).select(F.inline("words"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -26,3 +26,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{work_root(spark)}/content_lake/{job}/run-{uuid.uuid4().hex}"
+
+
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """Write ``rows`` as a table in a folder of its own and return a scan of it.
+
+    The scan has no upstream plan, so a lost executor costs a re-read rather than a
+    recomputation, and Spark knows the table's size when it plans the next join.
+    """
+    path = new_run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -88,16 +88,31 @@ def retry_copies(pages: DataFrame) -> DataFrame:
     return pages.sparkSession.read.schema(copies.schema).parquet(path)
 
 
+def _fault() -> Column:
+    """Why a parsed page can't be ingested: malformed or no_results; NULL if it can."""
+    return F.when(~F.col("_is_object"), F.lit("malformed")).when(F.col("results").isNull(), F.lit("no_results"))
+
+
+def stated_count(body: Column) -> Column:
+    """Number of items that a response says the feed holds; NULL unless it is a whole number."""
+    count = F.try_variant_get(F.try_parse_json(body), "$.count", "variant")
+    number = F.when(F.schema_of_variant(count).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(count, "$", "double"))
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
+
+
+def page_faults(pages: DataFrame) -> DataFrame:
+    """Every stored page, retried copies included, with its ``fault`` and ``stated_count`` in place of its body."""
+    told = (*PAGE_COLUMNS, "fetched_at")
+    count = F.when(F.col("_is_object"), stated_count(F.col("body")))
+    return _parsed(pages.select(*told, "body")).select(*told, _fault().alias("fault"), count.alias("stated_count"))
+
+
 def page_quarantine(pages: DataFrame) -> DataFrame:
     """Pages set aside from ingestion, one row per page with its reason: retry_copy, malformed or no_results."""
     copies = retry_copies(pages).withColumn("_copy", F.lit(True))
     told = ("page_id", "fetch_id", "endpoint", "page")
-    reason = (
-        F.when(F.col("_copy"), F.lit("retry_copy"))
-        .when(~F.col("_is_object"), F.lit("malformed"))
-        .when(~F.col("_readable"), F.lit("no_results"))
-    )
-    read = _parsed(pages.select(*told, "body")).select(*told, "_is_object", F.col("results").isNotNull().alias("_readable"))
+    reason = F.when(F.col("_copy"), F.lit("retry_copy")).otherwise(F.col("_fault"))
+    read = _parsed(pages.select(*told, "body")).select(*told, _fault().alias("_fault"))
     return read.join(copies, "page_id", "left").select(*told, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
