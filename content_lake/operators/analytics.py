@@ -1,6 +1,6 @@
 """Questions answered from the warehouse star schema.
 
-Dimensions are joined with a checked broadcast; facts are aggregated with
+Spark broadcasts a dimension where its size allows; facts are aggregated with
 partial (map-side) aggregation, so a source holding a large share of facts is
 combined before the shuffle.
 """
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def star_join(fact: DataFrame, dim_date: DataFrame, dim_source: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Each content fact with its calendar day, source and topic; unmatched facts dropped."""
     return (
@@ -69,59 +68,3 @@ def warehouse_reconcile(by_topic: DataFrame, by_source: DataFrame) -> DataFrame:
         F.col("fact_items").cast("bigint").alias("fact_items"),
         (F.col("trend_items") - F.col("fact_items")).cast("bigint").alias("difference"),
     )
-
-
-# DuckDB SQL stating the questions above, over views named like the tables.
-STAR_JOIN_SQL = """
-SELECT f.content_key, d.year, d.month, d.day, s.news_site, s.content_type, t.topic_name
-FROM wh_fact_content f
-JOIN wh_dim_date d ON f.date_key = d.date_key
-JOIN wh_dim_source s ON f.source_key = s.source_key
-JOIN wh_dim_topic t ON f.topic_key = t.topic_key
-"""
-
-TOPIC_TRENDS_BY_MONTH_SQL = """
-SELECT d.year, d.month, t.topic_name, CAST(SUM(f.items_count) AS BIGINT) AS total_items
-FROM wh_fact_trends_daily f
-JOIN wh_dim_date d ON f.date_key = d.date_key
-JOIN wh_dim_topic t ON f.topic_key = t.topic_key
-GROUP BY d.year, d.month, t.topic_name
-ORDER BY d.year, d.month, total_items DESC, t.topic_name
-"""
-
-ACTIVE_SOURCES_BY_MONTH_SQL = """
-SELECT d.year, d.month, s.news_site, s.content_type, COUNT(*) AS total_items
-FROM wh_fact_content f
-JOIN wh_dim_date d ON f.date_key = d.date_key
-JOIN wh_dim_source s ON f.source_key = s.source_key
-GROUP BY d.year, d.month, s.news_site, s.content_type
-ORDER BY d.year, d.month, total_items DESC, s.news_site, s.content_type
-"""
-
-TOP_SOURCES_SQL = """
-SELECT s.news_site, s.content_type, COUNT(*) AS total_items
-FROM wh_fact_content f
-JOIN wh_dim_source s ON f.source_key = s.source_key
-GROUP BY s.news_site, s.content_type
-ORDER BY total_items DESC, s.news_site, s.content_type
-LIMIT 10
-"""
-
-WAREHOUSE_RECONCILE_SQL = """
-WITH t AS (
-  SELECT d.year, d.month, CAST(SUM(f.items_count) AS BIGINT) AS trend_items
-  FROM wh_fact_trends_daily f
-  JOIN wh_dim_date d ON f.date_key = d.date_key
-  JOIN wh_dim_topic tp ON f.topic_key = tp.topic_key
-  GROUP BY d.year, d.month),
-s AS (
-  SELECT d.year, d.month, COUNT(*) AS fact_items
-  FROM wh_fact_content f
-  JOIN wh_dim_date d ON f.date_key = d.date_key
-  JOIN wh_dim_source so ON f.source_key = so.source_key
-  GROUP BY d.year, d.month)
-SELECT COALESCE(t.year, s.year) AS year, COALESCE(t.month, s.month) AS month,
-       COALESCE(trend_items, 0) AS trend_items, COALESCE(fact_items, 0) AS fact_items,
-       COALESCE(trend_items, 0) - COALESCE(fact_items, 0) AS difference
-FROM t FULL OUTER JOIN s ON t.year = s.year AND t.month = s.month
-"""

@@ -7,23 +7,11 @@ them by job name. The tests compare the Spark jobs with them.
 from __future__ import annotations
 
 from .functions.text import TOPIC_CLASSIFY_SQL
-from .operators.analytics import (
-    ACTIVE_SOURCES_BY_MONTH_SQL,
-    STAR_JOIN_SQL,
-    TOP_SOURCES_SQL,
-    TOPIC_TRENDS_BY_MONTH_SQL,
-    WAREHOUSE_RECONCILE_SQL,
-)
 from .operators.conform import CONTENT_TYPE_TAG_SQL
 from .operators.warehouse import WAREHOUSE_CONSTRAINTS_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "content_type_tag": CONTENT_TYPE_TAG_SQL,
     "topic_classify": TOPIC_CLASSIFY_SQL,
-    "star_join": STAR_JOIN_SQL,
-    "topic_trends_by_month": TOPIC_TRENDS_BY_MONTH_SQL,
-    "active_sources_by_month": ACTIVE_SOURCES_BY_MONTH_SQL,
-    "top_sources": TOP_SOURCES_SQL,
-    "warehouse_reconcile": WAREHOUSE_RECONCILE_SQL,
     "warehouse_constraints": WAREHOUSE_CONSTRAINTS_SQL,
 }

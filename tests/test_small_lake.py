@@ -65,6 +65,9 @@ EXPECTED = {
         (10, 1, 0, "articles", JAN6, 1, "new", '{"id":1,"updated_at":"2026-01-01T00:00:00Z"}'),
         (10, 1, 1, "articles", JAN6, 2, "new", '{"id":"2"}'),
     ],
+    "union_endpoints": [
+        (page, pos, "articles", pos + 1, *[None] * 4, "2026-01-01T00:00:00Z" if pos == 0 else None, *[None] * 4) for page in (1, 3) for pos in range(3)
+    ],
     "item_change_log": [
         ("articles", 1, 2, 2, 2, JAN6, JAN8, dt.datetime(2026, 1, 7)),
         ("blogs", 1, 1, 1, 1, JAN6, JAN6, None), ("reports", 2, 1, 1, 1, JAN8, JAN8, None),
@@ -144,6 +147,15 @@ def test_rows_of_job(spark, lake, job):
     assert sorted(got, key=repr) == sorted(EXPECTED[job], key=repr)
 
 
+def test_gold_is_read_back_with_calendar_days(spark, lake):
+    read = jobs.gold_scan(spark, lake).select("content_type", "id", "published_date", "topic", "news_site", "keyword_list")
+    assert dict(read.dtypes)["published_date"] == "date"
+    assert sorted(tuple(r) for r in read.collect()) == [
+        ("articles", 1, JAN5, "science", "Alpha", ["moon", "base"]), ("blogs", 1, FEB2, "launch", "  ", ["rocket", "test"]),
+        ("reports", 2, None, "other", None, ["day", "quiet"]),
+    ]
+
+
 def test_only_complete_tokens_outside_the_stopwords_stay(spark, lake):
     kept = jobs.token_filter(spark, lake).where("id = 1 and endpoint = 'articles' and ingestion_date = '2026-01-08'")
     assert sorted((r["pos"], r["token"]) for r in kept.collect()) == [(0, "moon"), (1, "base"), (4, "moon")]
