@@ -9,6 +9,7 @@ import pytest
 
 from content_lake import jobs
 from content_lake.operators import classifier
+from content_lake.plans import extract
 from content_lake.sources import layers
 
 CONTENT = (
@@ -161,6 +162,15 @@ def test_only_complete_tokens_outside_the_stopwords_stay(spark, lake):
     assert sorted((r["pos"], r["token"]) for r in kept.collect()) == [(0, "moon"), (1, "base"), (4, "moon")]
 
 
+def test_a_trial_run_leaves_later_items_for_the_next_one(spark, lake, tmp_path):
+    pages, state = (spark.read.parquet(f"{lake}/{name}.parquet") for name in ("feed_pages", "ingest_state"))
+    landed = []
+    for run, limit in enumerate((1, None)):
+        extract.run_extraction(spark, pages, state, str(tmp_path / f"bronze{run}"), str(tmp_path / "state"), items_per_fetch=limit)
+        landed.append([json.loads(r["item"])["id"] for r in layers.bronze_read_items(spark, str(tmp_path / f"bronze{run}")).collect()])
+    assert landed == [[1], ["2"]]
+
+
 def test_required_columns_of_gold_are_present(spark, lake):
     assert all(r["present"] for r in jobs.require_columns(spark, lake).collect())
 
