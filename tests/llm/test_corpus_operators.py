@@ -121,18 +121,22 @@ def test_near_duplicates_match_brute_force(documents, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
-def test_links_connect_all_close_fingerprints(spark):
+@pytest.mark.parametrize("crowded, most", [(simhash.CROWDED, 2), (4, 2), (4, 1)])
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, crowded, most):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     rng = random.Random(3)
-    codes = {rng.getrandbits(63) for _ in range(60)}
+    codes = {rng.getrandbits(64) - (1 << 63) for _ in range(60)}
+    codes |= {5 ^ (1 << a) ^ (1 << b) for a in range(12) for b in range(12)}  # a crowd that shares two segments
     for code in list(codes):  # chains whose neighbours differ in two bits
         for _ in range(4):
             code ^= (1 << rng.randrange(63)) | (1 << rng.randrange(63))
             codes.add(code)
-    links = simhash.fingerprint_links(spark.createDataFrame([(c,) for c in codes], "fingerprint long"))
+    links = simhash.fingerprint_links(spark.createDataFrame([(c,) for c in codes], "fingerprint long"), most)
     got = {r["node"]: r["component"] for r in components.connected_components(written(links, "links")).collect()}
-    label = {c: c for c in codes}
-    for _ in codes:
-        label = {a: min(label[b] for b in codes if (a ^ b).bit_count() <= 2) for a in codes}
+    near = {a: [b for b in codes if ((a ^ b) & (2**64 - 1)).bit_count() <= most] for a in codes}
+    label, before = {c: c for c in codes}, None
+    while label != before:
+        label, before = {a: min(label[b] for b in near[a]) for a in codes}, label
     assert {c: got.get(c, c) for c in codes} == label
 
 
