@@ -30,6 +30,7 @@ class MultiIndex:
 
     def __init__(self, ids: np.ndarray, codes: np.ndarray):
         self.ids, self.codes, self.orders, self.starts = ids, codes, [], []
+        self.searches, self.fetched_by = 0, np.zeros(len(codes), np.int64)  # the last search that fetched each code
         for s in range(SEGMENTS):
             value = self.segment(codes, s)
             order = np.argsort(value, kind="stable")
@@ -47,22 +48,28 @@ class MultiIndex:
         is within r bits of the query in some segment. The search ends once the k-th verified
         distance is below that.
         """
-        seen = np.zeros(len(self.codes), bool)
+        self.searches += 1
+        fetched, best, distance = 0, np.zeros(0, np.int64), np.zeros(0, np.uint8)
         for radius, flips in enumerate(BALLS):
             for s in range(SEGMENTS):
-                values = int(self.segment(query, s)) ^ flips
-                first = self.starts[s][values]
-                count = self.starts[s][values + 1] - first
-                place = np.cumsum(count)
-                seen[self.orders[s][np.repeat(first - place + count, count) + np.arange(place[-1])]] = True
-            found = np.flatnonzero(seen)
-            if len(found) < min(k, len(self.codes)):
-                continue
-            distance = np.bitwise_count(self.codes[found] ^ query)
-            best = np.lexsort((self.ids[found], distance))[:k]
-            if len(found) == len(self.codes) or distance[best[-1]] < SEGMENTS * (radius + 1):
+                rows = self.filed(s, int(self.segment(query, s)) ^ flips)
+                rows = rows[self.fetched_by[rows] != self.searches]
+                self.fetched_by[rows] = self.searches
+                fetched += len(rows)
+                best = np.concatenate([best, rows])
+                distance = np.concatenate([distance, np.bitwise_count(self.codes[rows] ^ query)])
+            nearest = np.lexsort((self.ids[best], distance))[:k]
+            best, distance = best[nearest], distance[nearest]
+            if fetched == len(self.codes) or len(best) == k and distance[-1] < SEGMENTS * (radius + 1):
                 break
-        return self.ids[found[best]], distance[best]
+        return self.ids[best], distance
+
+    def filed(self, s: int, values: np.ndarray) -> np.ndarray:
+        """Places of the codes whose segment ``s`` has one of the (distinct) values."""
+        first = self.starts[s][values]
+        count = self.starts[s][values + 1] - first
+        place = np.cumsum(count)
+        return self.orders[s][np.repeat(first - place + count, count) + np.arange(place[-1])]
 
 
 def packed_rows(rows: DataFrame, group: str) -> DataFrame:
