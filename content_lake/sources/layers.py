@@ -93,6 +93,24 @@ def bronze_scan_all(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def bronze_scan_inferred(spark: SparkSession, root: str, run_date: str) -> DataFrame:
+    """One landing day of bronze with every member its lines hold, typed as Spark infers it.
+
+    For members that the fixed schema lacks. Inference reads the day's lines once more, and
+    types can differ from day to day, so ``bronze_scan`` stays the usual way to read. Nested
+    authors, launches and events are JSON text as there; a day without lines gives no rows.
+    """
+    if not run_date:
+        raise ValueError("run_date is required")
+    try:
+        day = spark.read.option("basePath", root).json(f"{root}/endpoint=*/ingestion_date={run_date}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], "endpoint string, ingestion_date date")
+        raise
+    return nested_to_json(day.withColumns({"endpoint": F.col("endpoint").cast("string"), "ingestion_date": F.col("ingestion_date").cast("date")}))
+
+
 def day_of(history: DataFrame, run_date: str) -> DataFrame:
     """Rows of one landing day of a landed-items table, nested columns as JSON text."""
     if not run_date:

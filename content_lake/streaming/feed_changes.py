@@ -3,7 +3,9 @@
 Each micro-batch is classified with the same set-based rules as the batch job,
 against the ingest state that the micro-batches before it left. A micro-batch
 writes only what it adds: the page copies it saw, its items, their decisions and
-the state of the keys it touched. All of it is filed under the batch id, so a
+the state of the keys it touched. Every WHOLE_STATE_EVERY loads the state of all keys is
+written instead, and later micro-batches read no state older than that, however long
+the stream has run. All of it is filed under the batch id, so a
 batch replayed after a restart reads the same prior tables and rewrites its own
 outputs: a restart neither repeats nor loses a decision.
 
@@ -28,6 +30,7 @@ VOIDED = "voided_keys"
 DECISIONS = "decisions"
 PAGE = ["fetch_id", "page"]
 KEY = list(ingest.KEY)
+WHOLE_STATE_EVERY = 50
 
 
 def _up_to(spark: SparkSession, root: str, name: str, load_id: int) -> DataFrame:
@@ -41,9 +44,15 @@ def _standing(rows: DataFrame, voided: DataFrame) -> DataFrame:
     return rows.join(last, KEY, "left").where(F.col("_voided").isNull() | (F.col("load") >= F.col("_voided"))).drop("_voided")
 
 
-def _newest_state(states: DataFrame) -> DataFrame:
-    """Each key's state in the newest load that touched it; keys whose items were all replaced are gone."""
+def _state_after(spark: SparkSession, root: str, load_id: int) -> DataFrame:
+    """Each key's state in the newest load that touched it; keys whose items were all replaced are gone.
+
+    Loads are numbered without gaps, so the last whole state lies at a multiple of
+    WHOLE_STATE_EVERY, or in the first load.
+    """
+    whole = load_id - load_id % WHOLE_STATE_EVERY
     last = F.max_by(F.struct("updated_at", "known"), "load").alias("_last")
+    states = _up_to(spark, root, STATE, load_id).where(F.col("load") >= whole)
     return states.groupBy(*KEY).agg(last).where("_last.known").select(*KEY, "_last.updated_at")
 
 
@@ -65,7 +74,7 @@ def _process(initial_state: DataFrame, root: str):
         )
         replaced = seen.where("replaces").select(*PAGE).distinct()
         items = ingest.landed_items(pages)
-        state = initial if prior is None else _newest_state(_up_to(spark, root, STATE, prior))
+        state = initial if prior is None else _state_after(spark, root, prior)
 
         voided = items.select(*KEY).limit(0)
         if not replaced.isEmpty():
@@ -88,7 +97,7 @@ def _process(initial_state: DataFrame, root: str):
         )
 
         merged = ingest.merge_state(state, items).withColumn("known", F.lit(True))
-        if prior is not None:
+        if prior is not None and load_id % WHOLE_STATE_EVERY:
             touched = items.select(*KEY).unionByName(voided).distinct()
             merged = touched.join(merged, KEY, "left").withColumn("known", F.coalesce("known", F.lit(False)))
         versioned.write_table(spark, root, STATE, load_id, merged)
@@ -123,4 +132,4 @@ def final_state(spark: SparkSession, root: str) -> DataFrame:
     newest = versioned.current_load(spark, root)
     if newest is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return _newest_state(_up_to(spark, root, STATE, newest))
+    return _state_after(spark, root, newest)

@@ -183,6 +183,23 @@ def test_one_bronze_day_is_read_from_its_json_lines(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(5, "articles", "Café", '["Ann"]', JAN6)]
 
 
+def test_inferred_bronze_day_keeps_members_outside_the_fixed_schema(spark, tmp_path):
+    root = str(tmp_path / "bronze")
+    lines = [
+        ("articles", JAN6, '{"id":5,"authors":[{"name":"Ann"}],"rating":{"stars":4}}'),
+        ("blogs", JAN6, '{"id":7,"authors":[],"language":"fr"}'),
+        ("blogs", JAN8, '{"id":"x","later":true}'),
+    ]
+    layers.bronze_write(spark.createDataFrame(lines, "endpoint string, ingestion_date date, item string"), root)
+    day = layers.bronze_scan_inferred(spark, root, "2026-01-06")
+    assert set(day.columns) == {"id", "authors", "rating", "language", "endpoint", "ingestion_date"}
+    got = day.select("id", "endpoint", "authors", "rating.stars", "language", "ingestion_date").orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(5, "articles", '[{"name":"Ann"}]', 4, None, JAN6), (7, "blogs", "[]", None, "fr", JAN6)]
+    assert layers.bronze_scan_inferred(spark, root, "2026-01-07").count() == 0
+    with pytest.raises(ValueError):
+        layers.bronze_scan_inferred(spark, root, "")
+
+
 def test_classifier_never_sees_the_words_that_set_the_topic(spark):
     df = spark.createDataFrame([("NASA Rockets reach the Red planet",)], "doc string")
     assert df.select(classifier.without_rule_words(df["doc"])).first()[0].split() == ["reach", "the", "red", "planet"]
