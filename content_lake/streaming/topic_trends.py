@@ -1,21 +1,19 @@
 """Daily topic counts of current items, maintained while landed versions stream in.
 
-Per item, the state store keeps the rank of its current version and the
-(published_date, topic) it is counted under. A newer version moves the item's
-count (one -1 and one +1 delta); a late row that does not outrank the current
-version moves nothing, and no row is ever dropped for lateness. Deltas are
-merged into a small counts table once per micro-batch; the merge is keyed by
-the batch id, so a replayed batch rewrites the same version.
+A table below the counts holds each item's current version: its rank and the
+(published_date, topic) it is counted under. A micro-batch compares the versions it
+brings with that table. A newer version moves the item's count (one -1 and one +1);
+a late row that does not outrank the current version moves nothing, and no row is ever
+dropped for lateness. Each micro-batch files only the items whose version changed, and
+every WHOLE_VERSIONS_EVERY loads all of them, so that later ones read nothing older.
+Everything is filed under the batch id: a batch replayed after a restart reads the same
+prior tables and rewrites its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import text
 from ..functions.timeparse import try_iso_instant
@@ -24,101 +22,61 @@ from ..operators.enrich import publish_time_columns
 from ..sources import versioned
 
 COUNTS = "trend_counts"
-_RANK_FIELDS = ("r_ts", "r_day", "r_title", "r_summary", "r_site", "r_published", "r_updated")
-_DELTA_SCHEMA = "published_date date, topic string, delta bigint"
-_STATE_SCHEMA = (
-    "r_ts long, r_day date, r_title string, r_summary string, r_site string, "
-    "r_published string, r_updated string, published_date date, topic string"
-)
-
-
-def prepare(stream: DataFrame) -> DataFrame:
-    """Per landed row: item key, version rank fields and the (published_date, topic) it implies."""
-    df = publish_time_columns(content_type_tag(stream)).withColumn("topic", text.topic(F.col("title")))
-    return df.select(
-        *ITEM_KEY,
-        F.unix_micros(try_iso_instant(F.col("updated_at"))).alias("r_ts"),
-        F.col("ingestion_date").alias("r_day"),
-        F.col("title").alias("r_title"),
-        F.col("summary").alias("r_summary"),
-        F.col("news_site").alias("r_site"),
-        F.col("published_at").alias("r_published"),
-        F.col("updated_at").alias("r_updated"),
-        "published_date",
-        "topic",
-    )
-
-
-def _key(values) -> tuple:
-    # NULL ranks lowest: (False,) sorts before (True, value)
-    return tuple((False,) if v is None or (not isinstance(v, str) and pd.isna(v)) else (True, v) for v in values)
-
-
-def _plain(field: str, v):
-    """A pandas cell as a plain Python value for the state store."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return int(v) if field == "r_ts" else v
-
-
-def _move_counts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    if state.exists:
-        best = dict(zip(("r_ts", "r_day", "r_title", "r_summary", "r_site", "r_published", "r_updated",
-                         "published_date", "topic"), state.get))
-    old = None if best is None else (best["published_date"], best["topic"])
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if best is None or _key([row[f] for f in _RANK_FIELDS]) > _key([best[f] for f in _RANK_FIELDS]):
-                best = row
-    if best is None:
-        return
-    new = (best["published_date"], best["topic"])
-    state.update(tuple(_plain(f, best[f]) for f in (*_RANK_FIELDS, "published_date", "topic")))
-    if old == new:
-        return
-    out = [(new[0], new[1], 1)]
-    if old is not None:
-        out.append((old[0], old[1], -1))
-    yield pd.DataFrame(out, columns=["published_date", "topic", "delta"])
-
-
-def count_deltas(stream: DataFrame) -> DataFrame:
-    """Stream of count moves per (published_date, topic) as current versions change."""
-    return prepare(stream).groupBy(*ITEM_KEY).applyInPandasWithState(
-        _move_counts, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _merge_batch(counts_root: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = versioned.latest_load_at_most(spark, counts_root, batch_id)
-        if prior is None:
-            base = spark.createDataFrame([], "published_date date, topic string, items bigint")
-        else:
-            base = spark.read.parquet(versioned.table_path(counts_root, COUNTS, prior))
-        merged = (
-            base.select("published_date", "topic", F.col("items").alias("delta"))
-            .unionByName(batch.select("published_date", "topic", "delta"))
-            .groupBy("published_date", "topic")
-            .agg(F.sum("delta").cast("bigint").alias("items"))
-            .where(F.col("items") != 0)
+VERSIONS = "current_versions"
+WHOLE_VERSIONS_EVERY = 50
+_COUNTED = ("published_date", "topic")
+
+
+def ranked_versions(landed: DataFrame) -> DataFrame:
+    """Item key and ``version`` of each landed row: a struct that sorts as ``latest_version`` ranks, NULLs lowest."""
+    df = publish_time_columns(content_type_tag(landed)).withColumn("topic", text.topic(F.col("title")))
+    return df.select(*ITEM_KEY, F.struct(
+        try_iso_instant(F.col("updated_at")).alias("updated"), "ingestion_date", "title", "summary", "news_site",
+        "published_at", "updated_at", *_COUNTED,
+    ).alias("version"))
+
+
+def _versions_after(spark: SparkSession, root: str, load_id: int) -> DataFrame:
+    """Versions filed up to a load; an item's current one is the greatest. The first load files all items."""
+    whole = load_id - load_id % WHOLE_VERSIONS_EVERY
+    return spark.read.parquet(f"{root}/{VERSIONS}").where(F.col("load").between(whole, load_id)).select(*ITEM_KEY, "version")
+
+
+def _moves(changed: DataFrame) -> DataFrame:
+    """One -1 and one +1 per item whose new version is counted elsewhere than its old one; +1 for a new item."""
+    to = F.struct(*[F.col(f"version.{c}") for c in _COUNTED], F.lit(1).alias("delta"))
+    back = F.struct(*[F.col(f"old.{c}") for c in _COUNTED], F.lit(-1).alias("delta"))
+    return changed.select(F.explode(F.when(F.col("old").isNull(), F.array(to)).otherwise(F.array(to, back))).alias("move")).select("move.*")
+
+
+def _process(root: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark, load_id = batch.sparkSession, batch_id + 1
+        prior = versioned.latest_load_at_most(spark, root, batch_id)
+        versions = ranked_versions(batch).withColumn("filed", F.lit(False))
+        if prior is not None:
+            versions = versions.unionByName(_versions_after(spark, root, prior).withColumn("filed", F.lit(True)))
+        items = versions.groupBy(*ITEM_KEY).agg(
+            F.max("version").alias("version"), F.max(F.when(F.col("filed"), F.col("version"))).alias("old")
         )
-        load_id = batch_id + 1
-        versioned.write_table(spark, counts_root, COUNTS, load_id, merged)
-        versioned.commit(spark, counts_root, load_id, note=f"batch {batch_id}")
+        if load_id % WHOLE_VERSIONS_EVERY:
+            items = items.where(F.col("old").isNull() | (F.col("version") > F.col("old")))
+        counted = F.when(F.col("old").isNotNull(), F.struct(*[F.col(f"old.{c}") for c in _COUNTED]))
+        items = versioned.write_table(spark, root, VERSIONS, load_id, items.withColumn("old", counted))
+        deltas = _moves(items)
+        if prior is not None:
+            counts = spark.read.parquet(versioned.table_path(root, COUNTS, prior))
+            deltas = deltas.unionByName(counts.select(*_COUNTED, F.col("items").alias("delta")))
+        merged = deltas.groupBy(*_COUNTED).agg(F.sum("delta").cast("bigint").alias("items")).where(F.col("items") != 0)
+        versioned.write_table(spark, root, COUNTS, load_id, merged)
+        versioned.commit(spark, root, load_id, note=f"batch {batch_id}")
 
-    return merge
+    return process
 
 
 def start_topic_trends(stream: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True):
     """Start maintaining the counts table under ``counts_root``."""
-    writer = (
-        count_deltas(stream).writeStream.foreachBatch(_merge_batch(counts_root))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    writer = stream.writeStream.foreachBatch(_process(counts_root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
