@@ -12,6 +12,7 @@ import numpy as np
 from conftest import rows
 
 from content_lake.operators import audit, entity_links
+from content_lake.operators import keyword_sets as frequent_sets
 from content_lake.operators.keyword_sets import keyword_sets
 from content_lake.session import written
 
@@ -31,6 +32,12 @@ def test_keyword_sets_match_counting_all_of_them(spark):
         assert r["size"] == len(words.split()) and math.isclose(r["lift"], r["items"] / len(lists) / chance)
 
 
+def test_keyword_sets_count_lists_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frequent_sets, "LISTS_PER_TASK", 2)
+    lists = written(spark.createDataFrame([(["b", "a", "rare"],), (["a", "b", "c"],), (["c", "a", "b"],), (["c"],)], "keyword_list array<string>"), "lists")
+    assert rows(keyword_sets(lists), "keywords", "size", "items") == [("a b", 2, 3)]
+
+
 def test_keyword_sets_of_nothing(spark):
     assert keyword_sets(written(spark.createDataFrame([], "keyword_list array<string>"), "lists")).collect() == []
 
