@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import row_digest
 from .warehouse import FACT_KEY, FACT_VALUES
 
 
 def compare_fact_loads(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Per fact after the second load: both content keys and whether key and values are identical."""
-    a = first.select(*FACT_KEY, F.col("content_key").alias("content_key_first"),
-                     *[F.col(c).alias(f"_a_{c}") for c in FACT_VALUES])
-    b = second.select(*FACT_KEY, F.col("content_key").alias("content_key_second"),
-                      *[F.col(c).alias(f"_b_{c}") for c in FACT_VALUES])
-    j = b.join(a, list(FACT_KEY), "left")
-    same = reduce(
-        lambda x, y: x & y,
-        [F.col("content_key_first").eqNullSafe(F.col("content_key_second"))]
-        + [F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")) for c in FACT_VALUES],
+    """Per fact after the second load: both content keys and whether key and values are identical.
+
+    Values are compared by digest, so that no text is shuffled.
+    """
+    a, b = (
+        load.select(*FACT_KEY, F.col("content_key").alias(f"content_key_{name}"), row_digest(*FACT_VALUES).alias(f"_{name}"))
+        for load, name in ((first, "first"), (second, "second"))
     )
-    return j.select(*FACT_KEY, "content_key_first", "content_key_second", same.alias("same"))
+    same = F.col("content_key_first").eqNullSafe(F.col("content_key_second")) & F.col("_first").eqNullSafe(F.col("_second"))
+    return b.join(a, list(FACT_KEY), "left").select(*FACT_KEY, "content_key_first", "content_key_second", same.alias("same"))

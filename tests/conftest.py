@@ -7,6 +7,7 @@ no default.
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import SparkSession
@@ -59,3 +60,10 @@ def rows(df, *cols):
     """Rows as sorted tuples of plain values, for order-free comparison."""
     sel = df.select(*cols) if cols else df
     return sorted((tuple(r) for r in sel.collect()), key=repr)
+
+
+def shuffled_columns(df) -> str:
+    """The columns that the planned shuffles of ``df`` move, as text."""
+    spark = df.sparkSession
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return "\n".join(re.findall(r"\) Exchange\nInput[^\n]*: (\[[^\n]*)", plan))
