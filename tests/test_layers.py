@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from conftest import shuffled_columns
 from pyspark.sql import functions as F
 
 from content_lake import jobs
@@ -115,3 +116,12 @@ def test_distinct_estimates_stay_within_five_percent(spark):
     )
     for r in sketches.approx_distinct_items_monthly(rows).collect():
         assert abs(r["distinct_items"] - sizes[r["news_site"]]) <= 0.05 * sizes[r["news_site"]]
+
+
+def test_tables_are_compared_without_shuffling_text(spark):
+    at = dt.datetime(2026, 1, 1, 0, 0, 0, 5)
+    before = spark.createDataFrame([("A", None, at), ("A", None, at), ("B", "", at)], "title string, summary string, at timestamp")
+    after = spark.createDataFrame([("A", None, at), ("B", "", at.replace(microsecond=6))], "title string, summary string, at timestamp")
+    compared = end_to_end._compared("t", before, after)
+    assert compared.first().asDict() == {"table_name": "t", "rows_before": 3, "rows_after": 2, "rows_changed": 3}
+    assert "title" not in shuffled_columns(compared)
