@@ -41,7 +41,8 @@ def _pipeline() -> Pipeline:
 def without_rule_words(doc: Column) -> Column:
     """Lower-cased text less every word in which a topic rule's word occurs."""
     rule_words = "|".join(word for _, words in text.TOPIC_RULES for word in words)
-    return F.regexp_replace(F.lower(doc), rf"[a-z0-9]*(?:{rule_words})[a-z0-9]*", " ")
+    # tried only where a word starts: from every later letter of it the search would be the same again
+    return F.regexp_replace(F.lower(doc), rf"(?<![a-z0-9])[a-z0-9]*(?:{rule_words})[a-z0-9]*", " ")
 
 
 def _docs(gold: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
 
@@ -205,6 +206,14 @@ def test_classifier_never_sees_the_words_that_set_the_topic(spark):
     assert df.select(classifier.without_rule_words(df["doc"])).first()[0].split() == ["reach", "the", "red", "planet"]
 
 
+def test_rule_words_are_sought_once_a_word(spark):
+    long_word = "x" * 200_000
+    df = spark.createDataFrame([(f"{long_word} relaunched",)], "doc string")
+    start = time.monotonic()
+    assert df.select(classifier.without_rule_words(df["doc"])).first()[0].split() == [long_word]
+    assert time.monotonic() - start < 20
+
+
 def test_run_with_nothing_new_changes_nothing(spark, lake):
     got = {r["table_name"]: tuple(r)[1:] for r in jobs.nothing_new_run(spark, lake).collect()}
     assert len(got) == 13 and got["bronze"] == (0, 0, 0) and got["silver"] == (4, 4, 0) and got["ingest_state"] == (3, 3, 0)
